@@ -14,9 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelex.plans import rating_rows, ratings
-from cinelex.plans import lookups
+from cinelex.plans import lookups, rating_rows, ratings, reports, reviews
 from cinelex.sources import tables as t
+from cinelex.sources.text import read_tsv, write_tsv
+from cinelex.workspace import new_folder
+
+TOKEN_SCHEMA = "word string, category string, aspect string, sentiment string"
 
 
 # --- ratings ---------------------------------------------------------------
@@ -123,3 +126,132 @@ def repeated_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return rating_rows.late_ratings(t.ratings(spark, folder))
+
+
+# --- reports ---------------------------------------------------------------
+
+def _written(spark: SparkSession, name: str, report: DataFrame, order: list[str]) -> DataFrame:
+    reports.write_report(report, new_folder(spark, name), order)
+    return report
+
+
+def movie_rating_report(spark: SparkSession, folder: str) -> DataFrame:
+    report = reports.movie_rating_report(t.ratings(spark, folder), t.movies(spark, folder))
+    return _written(spark, "movie_rating_report", report, ["section", "title"])
+
+
+def genre_rating_report(spark: SparkSession, folder: str) -> DataFrame:
+    report = reports.genre_rating_report(t.ratings(spark, folder), t.movies(spark, folder))
+    return _written(spark, "genre_rating_report", report, ["genre"])
+
+
+def gender_rating_report(spark: SparkSession, folder: str) -> DataFrame:
+    report = reports.gender_rating_report(
+        t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder)
+    )
+    return _written(spark, "gender_rating_report", report, ["title"])
+
+
+def age_group_rating_report(spark: SparkSession, folder: str) -> DataFrame:
+    report = reports.age_group_rating_report(
+        t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder)
+    )
+    return _written(spark, "age_group_rating_report", report, ["title"])
+
+
+# --- reviews ---------------------------------------------------------------
+
+def _tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_tokens(t.hotel_reviews(spark, folder), t.stopwords(spark, folder))
+
+
+def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Review tokens, also stored as headerless tab-separated text for later jobs."""
+    tokens = _tokens(spark, folder)
+    write_tsv(tokens, new_folder(spark, "review_tokens"))
+    return tokens
+
+
+def token_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tokens as tab-separated text and return them read back with their schema."""
+    out = new_folder(spark, "review_tokens")
+    write_tsv(_tokens(spark, folder), out)
+    return read_tsv(spark, out, TOKEN_SCHEMA)
+
+
+def normalized_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.normalized_reviews(t.hotel_reviews(spark, folder))
+
+
+def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.word_frequencies(_tokens(spark, folder))
+
+
+def frequent_words(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.frequent_words(_tokens(spark, folder))
+
+
+def stopword_hits(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.stopword_hits(t.hotel_reviews(spark, folder), t.stopwords(spark, folder))
+
+
+def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.category_vocabulary(_tokens(spark, folder))
+
+
+def review_length_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_length_by_category(
+        t.hotel_reviews(spark, folder), t.stopwords(spark, folder)
+    )
+
+
+def duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.duplicate_reviews(t.hotel_reviews(spark, folder))
+
+
+def reviews_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.reviews_by_label(t.hotel_reviews(spark, folder), "category")
+
+
+def reviews_by_aspect(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.reviews_by_label(t.hotel_reviews(spark, folder), "aspect")
+
+
+def review_label_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_label_matrix(t.hotel_reviews(spark, folder))
+
+
+def negative_share_by_aspect(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.negative_share_by_aspect(t.hotel_reviews(spark, folder))
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.preview_rows(t.hotel_reviews(spark, folder))
+
+
+def top_negative_aspects(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.top_aspects(_tokens(spark, folder), "negative")
+
+
+def top_positive_aspects(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.top_aspects(_tokens(spark, folder), "positive")
+
+
+def top_negative_aspects_by_review(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.top_aspects(t.hotel_reviews(spark, folder), "negative", counted="id")
+
+
+def top_positive_aspects_by_review(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.top_aspects(t.hotel_reviews(spark, folder), "positive", counted="id")
+
+
+def top_positive_words(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.top_words_per_category(_tokens(spark, folder), "positive")
+
+
+def top_negative_words(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.top_words_per_category(_tokens(spark, folder), "negative")
+
+
+def top_category_words(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.top_words_per_category(_tokens(spark, folder))
