@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelex.plans import lookups, rating_rows, ratings, reports, reviews
+from cinelex.plans import ingest, lookups, maintenance, rating_rows, ratings, reports, reviews
+from cinelex.sources import feed as fd
 from cinelex.sources import tables as t
+from cinelex.sources import versioned
 from cinelex.sources.text import read_tsv, write_tsv
 from cinelex.workspace import new_folder
 
@@ -255,3 +257,87 @@ def top_negative_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_category_words(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.top_words_per_category(_tokens(spark, folder))
+
+
+# --- landing and table maintenance -----------------------------------------
+
+def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse landed rating lines; malformed ratings go to a quarantine table."""
+    parsed = ingest.rating_lines(t.feed_lines(spark, folder))
+    fd.quarantined(parsed).write.parquet(new_folder(spark, "rating_line_quarantine"))
+    return fd.accepted(parsed, fd.RATING_COLUMNS)
+
+
+def ingest_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_movie_lines(t.feed_lines(spark, folder))
+
+
+def ingest_user_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse landed user lines; malformed ages go to a quarantine table."""
+    parsed = ingest.user_lines(t.feed_lines(spark, folder))
+    fd.quarantined(parsed).write.parquet(new_folder(spark, "user_line_quarantine"))
+    return fd.accepted(parsed, fd.USER_COLUMNS)
+
+
+def ingest_review_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse landed review lines and append them to a review table."""
+    rows = ingest.ingest_review_lines(t.feed_lines(spark, folder))
+    table = new_folder(spark, "hotel_reviews_appended")
+    versioned.append_new(spark, rows, table, "line_id")
+    return rows
+
+
+def _upsert(spark: SparkSession, name: str, merged: DataFrame, columns: list[str]) -> DataFrame:
+    table = new_folder(spark, name)
+    versioned.commit_version(spark, merged, table)
+    return versioned.read_current(spark, table).select(*columns)
+
+
+def upsert_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge landed movie lines into the movie table and commit it as a new version."""
+    merged = maintenance.upsert_movies(
+        t.movies(spark, folder), ingest.ingest_movie_lines(t.feed_lines(spark, folder))
+    )
+    return _upsert(spark, "movies", merged, [*maintenance.MOVIE_FIELDS, "source"])
+
+
+def upsert_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge landed user lines into the rater table and commit it as a new version."""
+    merged = maintenance.upsert_raters(
+        t.raters(spark, folder), ingest.ingest_user_lines(t.feed_lines(spark, folder))
+    )
+    return _upsert(spark, "raters", merged, [*maintenance.RATER_FIELDS, "source"])
+
+
+APPENDED_SCHEMA = (
+    "line_id bigint, line_no bigint, user_id string, movie_id string, rating double, ts bigint"
+)
+
+
+def append_rating_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the landed rating file to the ratings as shard 3, each line exactly once.
+
+    The appended rows keep their feed ``line_id``; a rerun or a restart only
+    adds lines the shard does not hold yet. Malformed lines are quarantined
+    the same way.
+    """
+    shard = new_folder(spark, "ratings_shard3")
+    parsed = ingest.rating_lines(t.feed_lines(spark, folder))
+    versioned.append_new(spark, fd.accepted(parsed, fd.RATING_COLUMNS), shard, "line_id")
+    versioned.append_new(spark, fd.quarantined(parsed), f"{shard}_quarantine", "line_id")
+    appended = ingest.as_rating_shard(versioned.read_appended(spark, shard, APPENDED_SCHEMA))
+    return t.ratings(spark, folder).select(*ingest.APPENDED_RATING_COLUMNS).unionByName(appended)
+
+
+def quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate every rating row: failing rows with reasons to a quarantine table, the rest to a clean one."""
+    checked = maintenance.rating_checks(
+        t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder)
+    )
+    out = new_folder(spark, "rating_checks")
+    checked.write.parquet(f"{out}/checked")
+    stored = spark.read.parquet(f"{out}/checked")
+    maintenance.clean_rows(stored).write.parquet(f"{out}/clean")
+    bad = maintenance.quarantine_rows(stored)
+    bad.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
