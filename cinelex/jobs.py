@@ -19,6 +19,7 @@ from cinelex.sources import feed as fd
 from cinelex.sources import tables as t
 from cinelex.sources import versioned
 from cinelex.sources.text import read_tsv, write_tsv
+from cinelex.streaming import jobs as streams
 from cinelex.workspace import new_folder
 
 TOKEN_SCHEMA = "word string, category string, aspect string, sentiment string"
@@ -341,3 +342,44 @@ def quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame:
     bad = maintenance.quarantine_rows(stored)
     bad.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+# --- streaming ---------------------------------------------------------------
+# Each job streams the table's files to the end (available-now trigger) with a
+# checkpoint and a published changelog under a new shared folder, then returns
+# the published result.
+
+
+def _stream(spark: SparkSession, folder: str, name: str):
+    return streams.stream_table(spark, t.table_glob(folder, name), t.SCHEMAS[name])
+
+
+def streaming_movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    base = new_folder(spark, "streaming_movie_rating_summary")
+    totals = streams.movie_rating_totals(_stream(spark, folder, "ratings"), t.movies(spark, folder))
+    streams.start(totals, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return streams.summary_from_totals(streams.current_rows(spark, f"{base}/table", "title"))
+
+
+def streaming_hourly_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    base = new_folder(spark, "streaming_hourly_rating_counts")
+    totals = streams.hourly_rating_totals(_stream(spark, folder, "ratings"))
+    streams.start(totals, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return streams.hourly_from_totals(streams.current_rows(spark, f"{base}/table", "window_start"))
+
+
+def streaming_review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    base = new_folder(spark, "streaming_review_word_counts")
+    counts = streams.review_word_counts(
+        _stream(spark, folder, "hotel_reviews"), t.stopwords(spark, folder)
+    )
+    streams.start(counts, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return streams.current_rows(spark, f"{base}/table", "word")
+
+
+def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    base = new_folder(spark, "streaming_feed_ingest")
+    lines = streams.landed_rating_lines(_stream(spark, folder, "feed_lines"))
+    writer = streams.feed_ingest_writer(f"{base}/ratings_shard3", f"{base}/quarantine")
+    streams.start(lines, "", f"{base}/checkpoint", mode="append", writer=writer).awaitTermination()
+    return streams.read_ingested(spark, f"{base}/ratings_shard3")

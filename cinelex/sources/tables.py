@@ -35,6 +35,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A glob matching a table stored as one file or as a folder, for streaming reads.
+
+    The streaming file source watches folders; the glob lets it take a table
+    that is a single file as well.
+    """
+    return f"{table_path(folder, name)}*"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the project tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
