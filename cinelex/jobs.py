@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelex.plans import ingest, lookups, maintenance, rating_rows, ratings, reports, reviews
+from cinelex.plans import approximate, ingest, lookups, maintenance, rating_rows, ratings, reports, reviews
 from cinelex.sources import feed as fd
 from cinelex.sources import tables as t
 from cinelex.sources import versioned
@@ -344,6 +344,28 @@ def quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+# --- approximate -------------------------------------------------------------
+
+def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_raters_per_movie(
+        t.ratings(spark, folder), t.movies(spark, folder)
+    )
+
+
+def approx_movie_rating_median(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_movie_rating_median(t.ratings(spark, folder), t.movies(spark, folder))
+
+
+def approx_rating_quantiles_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_rating_quantiles_by_genre(
+        t.ratings(spark, folder), t.movies(spark, folder)
+    )
+
+
+def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_frequent_words(_tokens(spark, folder))
+
+
 # --- streaming ---------------------------------------------------------------
 # Each job streams the table's files to the end (available-now trigger) with a
 # checkpoint and a published changelog under a new shared folder, then returns
