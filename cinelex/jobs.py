@@ -12,9 +12,11 @@ tables to them.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelex.plans import approximate, ingest, lookups, maintenance, rating_rows, ratings, reports, reviews
+from cinelex.plans import approximate, ingest, learning, lookups, maintenance, rating_rows, ratings, reports, reviews
 from cinelex.sources import feed as fd
 from cinelex.sources import tables as t
 from cinelex.sources import versioned
@@ -405,3 +407,41 @@ def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     writer = streams.feed_ingest_writer(f"{base}/ratings_shard3", f"{base}/quarantine")
     streams.start(lines, "", f"{base}/checkpoint", mode="append", writer=writer).awaitTermination()
     return streams.read_ingested(spark, f"{base}/ratings_shard3")
+
+
+# --- learning ----------------------------------------------------------------
+
+def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the sentiment model on training rows, store it with its held-out accuracy, label every review."""
+    reviews = t.hotel_reviews(spark, folder)
+    out = new_folder(spark, "review_sentiment")
+    learning.fit_sentiment(reviews).write().save(f"{out}/model")
+    model = PipelineModel.load(f"{out}/model")
+    learning.holdout_accuracy(model, reviews).write.parquet(f"{out}/metrics")
+    return learning.score_reviews(model, reviews)
+
+
+def _factor_model(spark: SparkSession, folder: str, base: str):
+    opinions, user_ids, movie_ids = learning.prepare_opinions(
+        t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder), base
+    )
+    learning.als().fit(opinions).write().save(f"{base}/model")
+    model = ALSModel.load(f"{base}/model")
+    learning.rmse(model, opinions).write.parquet(f"{base}/metrics")
+    return model, opinions, user_ids, movie_ids
+
+
+def rating_matrix_factorization(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn rater and movie factors by ALS; store the model; return the factors."""
+    base = new_folder(spark, "rating_factors")
+    model, _, user_ids, movie_ids = _factor_model(spark, folder, base)
+    return learning.factor_table(model, user_ids, movie_ids)
+
+
+def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rater's ten best-predicted titles they have not rated."""
+    base = new_folder(spark, "movie_recommendations")
+    model, opinions, user_ids, movie_ids = _factor_model(spark, folder, base)
+    return learning.recommend_titles(
+        model, opinions, user_ids, movie_ids, t.movies(spark, folder), f"{base}/recommend"
+    )
