@@ -19,6 +19,9 @@ NOT_LETTER_OR_SPACE = f"[^{LETTERS}\\s]"
 
 WHITESPACE_RUN = "\\s+"
 
+# A maximal run of letters: the words left after blanking and splitting.
+LETTER_RUN = f"[{LETTERS}]+"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -39,8 +42,13 @@ def split_words(normalized: Column | str) -> Column:
 
 
 def text_words(text: Column | str) -> Column:
-    """The words of raw review text: :func:`normalize_text` then :func:`split_words`."""
-    return split_words(normalize_text(text))
+    """The words of raw review text, as :func:`split_words` of :func:`normalize_text` gives them.
+
+    Blanking every non-letter and splitting on whitespace leaves exactly the
+    maximal runs of letters of the lowercased text, so the runs are extracted
+    directly, in one regular-expression pass.
+    """
+    return F.regexp_extract_all(F.lower(_col(text)), F.lit(LETTER_RUN), 0)
 
 
 def has_text(text: Column | str) -> Column:

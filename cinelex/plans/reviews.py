@@ -43,8 +43,15 @@ def review_words(reviews: DataFrame) -> DataFrame:
 
 
 def candidate_tokens(reviews: DataFrame) -> DataFrame:
-    """One row per word of every review with text, before stop words are removed."""
-    return review_words(reviews).select(F.explode("words").alias("word"), *LABELS)
+    """One row per word of every review with text, before stop words are removed.
+
+    ``explode_outer`` plus a null filter rather than ``explode``: for an inner
+    explode the optimizer adds a ``size(words) > 0`` filter below the
+    generator, which evaluates the tokenizing regular expression a second time
+    per review.
+    """
+    words = review_words(reviews).select(F.explode_outer("words").alias("word"), *LABELS)
+    return words.where(F.col("word").isNotNull())
 
 
 def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
