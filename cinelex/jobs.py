@@ -136,8 +136,12 @@ def late_ratings(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------
 
 def _written(spark: SparkSession, name: str, report: DataFrame, order: list[str]) -> DataFrame:
-    reports.write_report(report, new_folder(spark, name), order)
-    return report
+    """Compute the report once into a table, write its text lines from that table, return the table."""
+    out = new_folder(spark, name)
+    report.write.parquet(f"{out}/rows")
+    stored = spark.read.parquet(f"{out}/rows")
+    reports.write_report(stored, f"{out}/text", order)
+    return stored
 
 
 def movie_rating_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,10 +175,10 @@ def _tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Review tokens, also stored as headerless tab-separated text for later jobs."""
-    tokens = _tokens(spark, folder)
-    write_tsv(tokens, new_folder(spark, "review_tokens"))
-    return tokens
+    """Store the review tokens as headerless tab-separated text for later jobs; return the stored rows."""
+    out = new_folder(spark, "review_tokens")
+    write_tsv(_tokens(spark, folder), out)
+    return read_tsv(spark, out, TOKEN_SCHEMA)
 
 
 def token_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
