@@ -342,12 +342,8 @@ def quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame:
         t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder)
     )
     out = new_folder(spark, "rating_checks")
-    checked.write.parquet(f"{out}/checked")
-    stored = spark.read.parquet(f"{out}/checked")
-    maintenance.clean_rows(stored).write.parquet(f"{out}/clean")
-    bad = maintenance.quarantine_rows(stored)
-    bad.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    maintenance.split_checked(checked).write.partitionBy("kind").parquet(out)
+    return spark.read.parquet(f"{out}/kind=quarantine").select("shard", "line_no", "reason")
 
 
 # --- approximate -------------------------------------------------------------

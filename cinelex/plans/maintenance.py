@@ -129,6 +129,18 @@ def rating_checks(ratings: DataFrame, movies: DataFrame, raters: DataFrame) -> D
     )
 
 
+def split_checked(checked: DataFrame) -> DataFrame:
+    """Both outputs of the checks in one pass: ``kind`` is 'clean' or 'quarantine'.
+
+    Clean rows carry the ratings layout and a null ``reason``; failing rows
+    appear once per failed check with their ``reason``.
+    """
+    return checked.select(
+        "user_id", "movie_id", "rating", "ts", "shard", "line_no",
+        F.explode_outer("reasons").alias("reason"),
+    ).withColumn("kind", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+
+
 def quarantine_rows(checked: DataFrame) -> DataFrame:
     """One row per (rating row, failed check): ``shard, line_no, reason``."""
     return checked.select("shard", "line_no", F.explode("reasons").alias("reason"))

@@ -98,9 +98,10 @@ FROM ({CURRENT_MOVIES_SQL}) GROUP BY title HAVING count(*) >= 2
 def repeated_rating_lines(ratings: DataFrame) -> DataFrame:
     """Rating lines (user, movie, rating, ts; null equals null) occurring more than once."""
     keys = ["user_id", "movie_id", "rating", "ts"]
+    per_shard = ratings.groupBy(*keys, "shard").agg(F.count("*").alias("n"))
     return (
-        ratings.groupBy(*keys)
-        .agg(F.count("*").alias("n_copies"), F.countDistinct("shard").alias("n_shards"))
+        per_shard.groupBy(*keys)
+        .agg(F.sum("n").alias("n_copies"), F.count("shard").alias("n_shards"))
         .where(F.col("n_copies") > 1)
     )
 

@@ -141,9 +141,15 @@ GROUP BY s.word
 
 
 def category_vocabulary(tokens: DataFrame) -> DataFrame:
-    """Per token category: number of tokens and of distinct words."""
-    return tokens.groupBy("category").agg(
-        F.count("*").alias("n_tokens"), F.countDistinct("word").alias("n_words")
+    """Per token category: number of tokens and of distinct words.
+
+    Counted in two levels, (category, word) then category, so the distinct
+    count needs no row expansion and a large category is spread over many
+    tasks in the first level.
+    """
+    per_word = tokens.groupBy("category", "word").agg(F.count("*").alias("n"))
+    return per_word.groupBy("category").agg(
+        F.sum("n").alias("n_tokens"), F.count("*").alias("n_words")
     )
 
 
@@ -203,11 +209,20 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     The key is the words joined by single spaces, so case, punctuation and
     spacing do not matter. Reviews with no words are ignored.
     """
-    keyed = review_words(reviews).select("id", F.array_join("words", " ").alias("text"))
+    keyed = (
+        review_words(reviews)
+        .select("id", F.array_join("words", " ").alias("text"))
+        .where(F.col("text") != "")
+        .withColumn("h", F.xxhash64("text"))
+    )
+    # Only rows whose text hash repeats can be duplicates: find those hashes
+    # with a shuffle of 8-byte keys, so that unique texts never cross the network.
+    repeated = keyed.groupBy("h").agg(F.count("*").alias("c")).where(F.col("c") >= 2).select("h")
+    candidates = keyed.join(repeated, "h", "left_semi")
+    per_id = candidates.groupBy("text", "id").agg(F.count("*").alias("n"))
     return (
-        keyed.where(F.col("text") != "")
-        .groupBy("text")
-        .agg(F.count("*").alias("n_rows"), F.countDistinct("id").alias("n_ids"))
+        per_id.groupBy("text")
+        .agg(F.sum("n").alias("n_rows"), F.count("id").alias("n_ids"))
         .where(F.col("n_rows") >= 2)
     )
 
