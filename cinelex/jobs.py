@@ -89,6 +89,10 @@ def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.monthly_rating_trend(t.ratings(spark, folder))
 
 
+def rater_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.rater_cohorts(t.ratings(spark, folder))
+
+
 # --- rating rows and lookups -----------------------------------------------
 
 def current_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,6 +270,14 @@ def top_category_words(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.top_words_per_category(_tokens(spark, folder))
 
 
+def word_sentiment_lean(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.word_sentiment_lean(_tokens(spark, folder))
+
+
+def top_words_per_aspect(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.top_words_per_aspect(_tokens(spark, folder))
+
+
 # --- landing and table maintenance -----------------------------------------
 
 def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -392,3 +392,31 @@ SELECT strftime(make_timestamp(ts * 1000000), '%Y-%m') AS month,
        count(*) AS n_ratings, avg(rating) AS avg_rating
 FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY 1
 """
+
+
+def rater_cohorts(ratings: DataFrame) -> DataFrame:
+    """Raters grouped by the UTC month of their first rating: how many, their ratings and mean.
+
+    Reduced per rater first (first time, sum, count), so the cohort step sees
+    one row per rater. Rows with null rating or null ts are left out.
+    """
+    rows = counted_ratings(ratings).where(F.col("ts").isNotNull())
+    per_rater = rows.groupBy("user_id").agg(
+        F.min("ts").alias("first_ts"), F.sum("rating").alias("total"), F.count("*").alias("n")
+    )
+    return (
+        per_rater.groupBy(utc_month(F.col("first_ts")).alias("cohort"))
+        .agg(F.count("*").alias("n_raters"), F.sum("n").alias("n_ratings"),
+             F.sum("total").alias("total"))
+        .select("cohort", "n_raters", "n_ratings",
+                (F.col("total") / F.col("n_ratings")).alias("avg_rating"))
+    )
+
+
+RATER_COHORTS_SQL = """
+WITH r AS (SELECT * FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL),
+firsts AS (SELECT user_id, min(ts) AS first_ts FROM r GROUP BY user_id)
+SELECT strftime(make_timestamp(f.first_ts * 1000000), '%Y-%m') AS cohort,
+       count(DISTINCT r.user_id) AS n_raters, count(*) AS n_ratings, avg(r.rating) AS avg_rating
+FROM r JOIN firsts f USING (user_id) GROUP BY 1
+"""

@@ -347,3 +347,54 @@ SELECT category, CAST(rank AS INTEGER) AS rank, word, count FROM (
 TOP_POSITIVE_WORDS_SQL = _top_words_sql("positive")
 TOP_NEGATIVE_WORDS_SQL = _top_words_sql("negative")
 TOP_CATEGORY_WORDS_SQL = _top_words_sql(None)
+
+
+# ---------------------------------------------------------------------------
+# Sentiment-labelled words
+# ---------------------------------------------------------------------------
+
+LEAN_MIN_TOKENS = 100
+
+
+def word_sentiment_lean(tokens: DataFrame, min_tokens: int = LEAN_MIN_TOKENS) -> DataFrame:
+    """Per word with at least ``min_tokens`` positive or negative tokens: counts and positive share.
+
+    Only tokens whose sentiment is exactly 'positive' or 'negative' count.
+    Words far from the overall share lean one way; rare words are left out
+    because their share says little.
+    """
+    labelled = tokens.where(F.col("sentiment").isin("positive", "negative"))
+    counts = labelled.groupBy("word").agg(
+        F.count(F.when(F.col("sentiment") == "positive", 1)).alias("n_positive"),
+        F.count(F.when(F.col("sentiment") == "negative", 1)).alias("n_negative"),
+    )
+    total = F.col("n_positive") + F.col("n_negative")
+    return counts.where(total >= min_tokens).withColumn("positive_share", F.col("n_positive") / total)
+
+
+WORD_SENTIMENT_LEAN_SQL = f"""
+SELECT word, count(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS n_negative,
+       count(*) FILTER (WHERE sentiment = 'positive') / count(*) AS positive_share
+FROM ({REVIEW_TOKENS_SQL}) WHERE sentiment IN ('positive', 'negative')
+GROUP BY word HAVING count(*) >= {LEAN_MIN_TOKENS}
+"""
+
+
+def top_words_per_aspect(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per aspect and sentiment ('positive' or 'negative'), the ``k`` most frequent words; ties by word."""
+    labelled = tokens.where(F.col("sentiment").isin("positive", "negative"))
+    counts = count_by_key(labelled, ["aspect", "sentiment", "word"])
+    ranked = top_k_per_group(counts, ["aspect", "sentiment"], [F.desc("count"), F.asc("word")], k)
+    return ranked.select("aspect", "sentiment", "rank", "word", "count")
+
+
+TOP_WORDS_PER_ASPECT_SQL = f"""
+SELECT aspect, sentiment, CAST(rank AS INTEGER) AS rank, word, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY aspect, sentiment ORDER BY count DESC, word) AS rank
+  FROM (
+    SELECT aspect, sentiment, word, count(*) AS count FROM ({REVIEW_TOKENS_SQL})
+    WHERE sentiment IN ('positive', 'negative') GROUP BY aspect, sentiment, word
+  )
+) WHERE rank <= 5
+"""

@@ -35,6 +35,7 @@ CASES = [
      lambda s, d: r.genre_rating_by_age_group(t.ratings(s, d), t.movies(s, d), t.raters(s, d)),
      r.GENRE_RATING_BY_AGE_GROUP_SQL),
     ("rater_activity", lambda s, d: r.rater_activity(t.ratings(s, d)), r.RATER_ACTIVITY_SQL),
+    ("cohorts", lambda s, d: r.rater_cohorts(t.ratings(s, d)), r.RATER_COHORTS_SQL),
     ("monthly", lambda s, d: r.monthly_rating_trend(t.ratings(s, d)), r.MONTHLY_RATING_TREND_SQL),
     ("with_titles", lambda s, d: rr.rated_with_titles(t.ratings(s, d), t.movies(s, d)),
      rr.RATED_WITH_TITLES_SQL),

@@ -52,6 +52,9 @@ CASES = [
      rv.TOP_NEGATIVE_WORDS_SQL),
     ("top_cat_words", lambda s, d: rv.top_words_per_category(_tokens(s, d)),
      rv.TOP_CATEGORY_WORDS_SQL),
+    ("lean", lambda s, d: rv.word_sentiment_lean(_tokens(s, d)), rv.WORD_SENTIMENT_LEAN_SQL),
+    ("aspect_words", lambda s, d: rv.top_words_per_aspect(_tokens(s, d)),
+     rv.TOP_WORDS_PER_ASPECT_SQL),
     ("movie_report",
      lambda s, d: rep.movie_rating_report(t.ratings(s, d), t.movies(s, d)),
      rep.MOVIE_RATING_REPORT_SQL),
