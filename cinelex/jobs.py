@@ -22,6 +22,7 @@ from cinelex.sources import tables as t
 from cinelex.sources import versioned
 from cinelex.sources.text import read_tsv, write_tsv
 from cinelex.streaming import jobs as streams
+from cinelex.operators.relational import spread
 from cinelex.workspace import new_folder
 
 TOKEN_SCHEMA = "word string, category string, aspect string, sentiment string"
@@ -174,8 +175,13 @@ def age_group_rating_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reviews ---------------------------------------------------------------
 
+def _review_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The review table, spread over all task slots before its text is cleaned."""
+    return spread(t.hotel_reviews(spark, folder))
+
+
 def _tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.review_tokens(t.hotel_reviews(spark, folder), t.stopwords(spark, folder))
+    return reviews.review_tokens(_review_text(spark, folder), t.stopwords(spark, folder))
 
 
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +199,7 @@ def token_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalized_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.normalized_reviews(t.hotel_reviews(spark, folder))
+    return reviews.normalized_reviews(_review_text(spark, folder))
 
 
 def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +211,7 @@ def frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stopword_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.stopword_hits(t.hotel_reviews(spark, folder), t.stopwords(spark, folder))
+    return reviews.stopword_hits(_review_text(spark, folder), t.stopwords(spark, folder))
 
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,12 +220,12 @@ def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_length_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.review_length_by_category(
-        t.hotel_reviews(spark, folder), t.stopwords(spark, folder)
+        _review_text(spark, folder), t.stopwords(spark, folder)
     )
 
 
 def duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.duplicate_reviews(t.hotel_reviews(spark, folder))
+    return reviews.duplicate_reviews(_review_text(spark, folder))
 
 
 def reviews_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,7 +431,7 @@ def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the sentiment model on training rows, store it with its held-out accuracy, label every review."""
-    reviews = t.hotel_reviews(spark, folder)
+    reviews = _review_text(spark, folder)
     out = new_folder(spark, "review_sentiment")
     learning.fit_sentiment(reviews).write().save(f"{out}/model")
     model = PipelineModel.load(f"{out}/model")

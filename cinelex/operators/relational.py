@@ -47,6 +47,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition ``df`` only when it has fewer partitions than the cluster has task slots.
+
+    A large input already arrives in many splits and is returned unchanged; a
+    few unsplittable files (one Parquet row group each) would otherwise feed
+    CPU-heavy work such as text cleaning to a handful of tasks.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def rating_totals(df: DataFrame, keys: str | Sequence[str], value: str = "rating") -> DataFrame:
     """Partial mean state per key: ``total`` (sum) and ``n`` (count of non-null values).
 
