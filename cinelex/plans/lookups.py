@@ -19,19 +19,33 @@ MOVIE_COLUMNS = ["movie_id", "title", "genres", "line_no"]
 RATER_COLUMNS = ["user_id", "gender", "age", "occupation", "zip", "line_no"]
 
 
-def current_movies(movies: DataFrame) -> DataFrame:
-    """One row per movie_id: the line with the largest line_no, copied unchanged."""
-    return latest_per_key(movies.select(*MOVIE_COLUMNS), "movie_id").select(*MOVIE_COLUMNS)
+def _current(df: DataFrame, key: str, columns: list[str], wanted: list[str] | None) -> DataFrame:
+    # Only the wanted columns go into the max_by struct: the optimizer cannot
+    # prune fields of an aggregate's struct, so unused ones would be shuffled.
+    keep = [c for c in columns if c == key or c == "line_no" or wanted is None or c in wanted]
+    out = [c for c in keep if c == key or wanted is None or c in wanted]
+    return latest_per_key(df.select(*keep), key).select(*out)
 
 
-def current_raters(raters: DataFrame) -> DataFrame:
-    """One row per user_id: the line with the largest line_no, copied unchanged."""
-    return latest_per_key(raters.select(*RATER_COLUMNS), "user_id").select(*RATER_COLUMNS)
+def current_movies(movies: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per movie_id: the line with the largest line_no, copied unchanged.
+
+    With ``columns``, only those are taken from the current line (plus movie_id).
+    """
+    return _current(movies, "movie_id", MOVIE_COLUMNS, columns)
+
+
+def current_raters(raters: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per user_id: the line with the largest line_no, copied unchanged.
+
+    With ``columns``, only those are taken from the current line (plus user_id).
+    """
+    return _current(raters, "user_id", RATER_COLUMNS, columns)
 
 
 def movie_titles(movies: DataFrame) -> DataFrame:
     """``movie_id, title`` of each current movie row."""
-    return current_movies(movies).select("movie_id", "title")
+    return current_movies(movies, ["title"])
 
 
 def movie_genres(movies: DataFrame, distinct: bool = False) -> DataFrame:
@@ -43,7 +57,8 @@ def movie_genres(movies: DataFrame, distinct: bool = False) -> DataFrame:
     tags = genre_tags("genres")
     if distinct:
         tags = F.array_distinct(tags)
-    return current_movies(movies).select("movie_id", F.explode(tags).alias("genre"))
+    exploded = current_movies(movies, ["genres"]).select("movie_id", F.explode_outer(tags).alias("genre"))
+    return exploded.where(F.col("genre").isNotNull())
 
 
 def counted_ratings(ratings: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ ONE_DAY = 86_400
 
 def rated_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating row (null ratings kept) with its movie's current title; unknown movies dropped."""
-    titles = current_movies(movies).select("movie_id", "title")
+    titles = current_movies(movies, ["title"])
     return ratings.join(titles, "movie_id").select(*RATING_ROW_COLUMNS, "title")
 
 
@@ -33,8 +33,8 @@ FROM ratings r JOIN ({CURRENT_MOVIES_SQL}) m USING (movie_id)
 
 def star_joined_ratings(ratings: DataFrame, movies: DataFrame, raters: DataFrame) -> DataFrame:
     """Rating rows with title, gender and age; a row needs both its movie and its rater."""
-    titles = current_movies(movies).select("movie_id", "title")
-    people = current_raters(raters).select("user_id", "gender", "age")
+    titles = current_movies(movies, ["title"])
+    people = current_raters(raters, ["gender", "age"])
     return (
         ratings.join(titles, "movie_id")
         .join(people, "user_id")
@@ -68,7 +68,7 @@ GROUP BY movie_id
 
 def rater_age_bands(raters: DataFrame) -> DataFrame:
     """Each rater's current age and its upper-inclusive age band (null for no age)."""
-    return current_raters(raters).select("user_id", "age", age_band("age").alias("age_band"))
+    return current_raters(raters, ["age"]).select("user_id", "age", age_band("age").alias("age_band"))
 
 
 RATER_AGE_BANDS_SQL = f"""
@@ -81,7 +81,7 @@ FROM ({CURRENT_RATERS_SQL})
 
 def title_collisions(movies: DataFrame) -> DataFrame:
     """Titles carried by the current rows of two or more movie ids, with the ids sorted."""
-    pairs = current_movies(movies).select("title", "movie_id")
+    pairs = current_movies(movies, ["title"])
     return (
         pairs.groupBy("title")
         .agg(F.count("*").alias("n_ids"), F.array_sort(F.collect_list("movie_id")).alias("movie_ids"))

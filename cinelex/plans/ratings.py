@@ -219,7 +219,7 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, title, avg_rating, n_ratings FROM (
 
 def rated_by_known_raters(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     """Non-null ratings joined to their rater's current row (``gender``, ``age``)."""
-    people = current_raters(raters).select("user_id", "gender", "age")
+    people = current_raters(raters, ["gender", "age"])
     return counted_ratings(ratings).join(people, "user_id")
 
 
