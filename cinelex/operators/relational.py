@@ -47,6 +47,58 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+# A lookup table is broadcast to every task only up to this many rows.
+LOOKUP_BROADCAST_ROWS = 2_000_000
+
+# In a shuffle join, a key with at least this many fact rows is spread over
+# ``SALT_BUCKETS`` tasks instead of landing in one.
+HOT_KEY_ROWS = 1_000_000
+SALT_BUCKETS = 64
+
+
+def lookup_join(
+    fact: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_broadcast_rows: int = LOOKUP_BROADCAST_ROWS,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Join a large fact table to a lookup holding at most one row per ``key``.
+
+    A lookup proven small by a row count is broadcast, so the fact table is not
+    shuffled at all. A larger lookup is joined by shuffle, with the keys that
+    carry at least ``hot_key_rows`` fact rows salted: their fact rows are spread
+    over ``buckets`` salt values and their lookup row is copied once per salt,
+    so a key holding a third of the fact table still splits across many tasks.
+    The hot-key list is bounded by (fact rows / hot_key_rows) and is itself
+    broadcast only after a size check.
+    """
+    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(lookup), key, how)
+    return salted_join(fact, lookup, key, how, hot_key_rows, buckets)
+
+
+def salted_join(fact: DataFrame, lookup: DataFrame, key: str, how: str,
+                hot_key_rows: int, buckets: int) -> DataFrame:
+    """Shuffle join that spreads each hot key of ``fact`` over ``buckets`` salts."""
+    counts = fact.groupBy(key).agg(F.count("*").alias("_n"))
+    hot = counts.where(F.col("_n") >= hot_key_rows).select(key, F.lit(True).alias("_hot"))
+    hot = bounded_broadcast(hot, LOOKUP_BROADCAST_ROWS)
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
+    ).drop("_hot")
+    copies = F.when(
+        F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    salted_lookup = lookup.join(hot, key, "left").select(
+        *lookup.columns, F.explode(copies).alias("_salt")
+    )
+    return salted_fact.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Repartition ``df`` only when it has fewer partitions than the cluster has task slots.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelex.operators.relational import latest_per_key
+from cinelex.operators.relational import latest_per_key, lookup_join
 
 MOVIE_FIELDS = ["movie_id", "title", "genres"]
 RATER_FIELDS = ["user_id", "gender", "age", "occupation", "zip"]
@@ -122,7 +122,9 @@ def rating_checks(ratings: DataFrame, movies: DataFrame, raters: DataFrame) -> D
         F.when(F.col("_movie_known").isNull(), F.lit("unknown_movie")),
         F.when(F.col("_user_known").isNull(), F.lit("unknown_user")),
     ]
-    joined = ratings.join(known_movies, "movie_id", "left").join(known_users, "user_id", "left")
+    joined = lookup_join(
+        lookup_join(ratings, known_movies, "movie_id", "left"), known_users, "user_id", "left"
+    )
     return joined.select(
         "shard", "line_no", "user_id", "movie_id", "rating", "ts",
         F.filter(F.array(*checks), lambda c: c.isNotNull()).alias("reasons"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelex.functions.labels import age_band
+from cinelex.operators.relational import lookup_join
 from cinelex.operators.sequences import prior_max
 from cinelex.plans.lookups import (
     CURRENT_MOVIES_SQL,
@@ -22,7 +23,7 @@ ONE_DAY = 86_400
 def rated_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating row (null ratings kept) with its movie's current title; unknown movies dropped."""
     titles = current_movies(movies, ["title"])
-    return ratings.join(titles, "movie_id").select(*RATING_ROW_COLUMNS, "title")
+    return lookup_join(ratings, titles, "movie_id").select(*RATING_ROW_COLUMNS, "title")
 
 
 RATED_WITH_TITLES_SQL = f"""
@@ -35,10 +36,9 @@ def star_joined_ratings(ratings: DataFrame, movies: DataFrame, raters: DataFrame
     """Rating rows with title, gender and age; a row needs both its movie and its rater."""
     titles = current_movies(movies, ["title"])
     people = current_raters(raters, ["gender", "age"])
-    return (
-        ratings.join(titles, "movie_id")
-        .join(people, "user_id")
-        .select(*RATING_ROW_COLUMNS, "title", "gender", "age")
+    with_titles = lookup_join(ratings, titles, "movie_id")
+    return lookup_join(with_titles, people, "user_id").select(
+        *RATING_ROW_COLUMNS, "title", "gender", "age"
     )
 
 

@@ -17,7 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelex.functions.labels import AGE_BAND_COLUMNS, AGE_BANDS, age_band, gender_side
-from cinelex.operators.relational import arg_max, rating_totals, top_k, top_k_per_group
+from cinelex.operators.relational import (
+    arg_max,
+    lookup_join,
+    rating_totals,
+    top_k,
+    top_k_per_group,
+)
 from cinelex.plans.lookups import (
     CURRENT_MOVIES_SQL,
     CURRENT_RATERS_SQL,
@@ -220,7 +226,7 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, title, avg_rating, n_ratings FROM (
 def rated_by_known_raters(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     """Non-null ratings joined to their rater's current row (``gender``, ``age``)."""
     people = current_raters(raters, ["gender", "age"])
-    return counted_ratings(ratings).join(people, "user_id")
+    return lookup_join(counted_ratings(ratings), people, "user_id")
 
 
 def _segment_totals(rated: DataFrame, segment: Column, labels: list[str], names: list[str],
