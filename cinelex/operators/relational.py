@@ -64,18 +64,22 @@ def lookup_join(
     max_broadcast_rows: int = LOOKUP_BROADCAST_ROWS,
     hot_key_rows: int = HOT_KEY_ROWS,
     buckets: int = SALT_BUCKETS,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large fact table to a lookup holding at most one row per ``key``.
 
     A lookup proven small by a row count is broadcast, so the fact table is not
-    shuffled at all. A larger lookup is joined by shuffle, with the keys that
+    shuffled at all. ``bound`` may name a table with at least as many rows as
+    the lookup (the raw table the lookup was derived from); counting it is
+    cheaper than computing the lookup. A larger lookup is joined by shuffle, with the keys that
     carry at least ``hot_key_rows`` fact rows salted: their fact rows are spread
     over ``buckets`` salt values and their lookup row is copied once per salt,
     so a key holding a third of the fact table still splits across many tasks.
     The hot-key list is bounded by (fact rows / hot_key_rows) and is itself
     broadcast only after a size check.
     """
-    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    counted = lookup if bound is None else bound
+    if counted.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return fact.join(F.broadcast(lookup), key, how)
     return salted_join(fact, lookup, key, how, hot_key_rows, buckets)
 

@@ -123,7 +123,8 @@ def rating_checks(ratings: DataFrame, movies: DataFrame, raters: DataFrame) -> D
         F.when(F.col("_user_known").isNull(), F.lit("unknown_user")),
     ]
     joined = lookup_join(
-        lookup_join(ratings, known_movies, "movie_id", "left"), known_users, "user_id", "left"
+        lookup_join(ratings, known_movies, "movie_id", "left", bound=movies),
+        known_users, "user_id", "left", bound=raters,
     )
     return joined.select(
         "shard", "line_no", "user_id", "movie_id", "rating", "ts",
