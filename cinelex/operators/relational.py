@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,8 +111,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     few unsplittable files (one Parquet row group each) would otherwise feed
     CPU-heavy work such as text cleaning to a handful of tasks.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except (PySparkNotImplementedError, PySparkAttributeError):
+        # A remote (Spark Connect) session exposes neither; leave the input as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
 
