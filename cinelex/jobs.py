@@ -16,13 +16,23 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelex.plans import approximate, ingest, learning, lookups, maintenance, rating_rows, ratings, reports, reviews
+from cinelex.operators.relational import spread
+from cinelex.plans import (
+    approximate,
+    ingest,
+    learning,
+    lookups,
+    maintenance,
+    rating_rows,
+    ratings,
+    reports,
+    reviews,
+)
 from cinelex.sources import feed as fd
 from cinelex.sources import tables as t
 from cinelex.sources import versioned
 from cinelex.sources.text import read_tsv, write_tsv
 from cinelex.streaming import jobs as streams
-from cinelex.operators.relational import spread
 from cinelex.workspace import new_folder
 
 TOKEN_SCHEMA = "word string, category string, aspect string, sentiment string"
