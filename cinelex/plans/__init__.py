@@ -1,0 +1 @@
+"""The analyses, as functions from DataFrames to DataFrames."""

@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, text files, landed feed lines, versioned tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with restartable, exactly-once sinks."""
