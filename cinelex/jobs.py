@@ -408,7 +408,9 @@ def _stream(spark: SparkSession, folder: str, name: str):
 
 def streaming_movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     base = new_folder(spark, "streaming_movie_rating_summary")
-    totals = streams.movie_rating_totals(_stream(spark, folder, "ratings"), t.movies(spark, folder))
+    movies = t.movies(spark, folder)
+    titles = streams.title_snapshot(movies, f"{base}/titles")
+    totals = streams.movie_rating_totals(_stream(spark, folder, "ratings"), movies, titles)
     streams.start(totals, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return streams.summary_from_totals(streams.current_rows(spark, f"{base}/table", "title"))
 
