@@ -161,6 +161,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
     k best rows and only those reach the final merge.
     """
     best = df.orderBy(*order).limit(k)
+    # The unpartitioned window only numbers the k rows left by the limit.
     return best.withColumn(
         rank_name, F.row_number().over(Window.orderBy(*order)).cast("int")
     )
