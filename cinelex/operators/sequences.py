@@ -29,9 +29,8 @@ def prior_max(
     """Add ``out``: the largest ``value`` among rows of the same partition with smaller ``order``.
 
     Nulls in ``value`` are ignored; ``out`` is null when no earlier row has a
-    value. ``order`` must be an integral column, unique within a partition
-    (rows that share it are treated as mutually earlier only if distinct in
-    position, which does not occur for line numbers).
+    value. ``order`` must be an integral column; rows that share an ``order``
+    value do not count as earlier than each other.
     """
     parts = [partition] if isinstance(partition, str) else list(partition)
     blk = "_block"
@@ -42,9 +41,11 @@ def prior_max(
     earlier = Window.partitionBy(*parts).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = block_max.select(*parts, blk, F.max("_block_max").over(earlier).alias("_carry"))
 
+    # A range frame ending at order - 1: strictly smaller positions only, so
+    # rows sharing a position never count as each other's predecessors.
     within = (
         Window.partitionBy(*parts, blk).orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     return (
         keyed.join(carry, [*parts, blk], "left")

@@ -133,7 +133,7 @@ LATE_RATINGS_SQL = """
 SELECT shard, line_no, ts, max_prior_ts, max_prior_ts - ts AS lateness FROM (
   SELECT shard, line_no, ts,
          max(ts) OVER (PARTITION BY shard ORDER BY line_no
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ts
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ts
   FROM ratings
 ) WHERE ts IS NOT NULL AND max_prior_ts - ts > 86400
 """
