@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from conftest import rows_of_spark
+from pyspark.sql import functions as F
 
 from cinelex.operators.relational import latest_per_key, lookup_join
 from cinelex.operators.sequences import prior_max
@@ -53,3 +54,22 @@ def test_prior_max_matches_a_running_maximum(spark):
             assert got[(s, i)] == best, (s, i)
             if ts is not None:
                 best = ts if best is None else max(best, ts)
+
+
+def test_a_hot_key_is_split_across_tasks(spark):
+    # Made-up fact rows: one key holds a third of them.
+    fact = spark.range(90_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 500).cast("string"))).alias("key"),
+        F.col("id"),
+    )
+    lookup = fact.select("key").distinct().withColumn("label", F.upper("key"))
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        joined = lookup_join(fact, lookup, "key", max_broadcast_rows=0, hot_key_rows=10_000, buckets=8)
+        tasks = joined.where("key = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert joined.count() == 90_000
+    finally:
+        spark.conf.set(key, before)
+    assert tasks > 1

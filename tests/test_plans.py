@@ -54,3 +54,9 @@ def test_frequent_items_are_the_only_python_step(spark, medium):
     plan = _plan(jobs.approx_frequent_words(spark, medium))
     assert "MapInPandas" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_running_maximum_window_is_partitioned_by_block(spark, medium):
+    plan = _plan(jobs.late_ratings(spark, medium))
+    assert "Window" in plan and "_block" in plan
+    assert "hashpartitioning(shard" in plan
