@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelex.functions.labels import AGE_BAND_COLUMNS, AGE_BANDS, age_band, gender_side
+from cinelex.functions.labels import AGE_BAND_COLUMNS, AGE_BANDS, age_band, gender_side, genre_tags
 from cinelex.operators.relational import (
     arg_max,
     lookup_join,
@@ -29,6 +29,7 @@ from cinelex.plans.lookups import (
     CURRENT_RATERS_SQL,
     MOVIE_GENRES_SQL,
     counted_ratings,
+    current_movies,
     current_raters,
     movie_genres,
     movie_titles,
@@ -191,7 +192,11 @@ def top_movies_per_genre(
     go to the smaller title.
     """
     per_movie = rating_totals(counted_ratings(ratings), "movie_id")
-    tagged = movie_genres(movies, distinct=True).join(movie_titles(movies), "movie_id")
+    current = current_movies(movies, ["title", "genres"])
+    tags = F.array_distinct(genre_tags("genres"))
+    tagged = current.select("movie_id", "title", F.explode_outer(tags).alias("genre")).where(
+        F.col("genre").isNotNull()
+    )
     pairs = (
         per_movie.join(tagged, "movie_id")
         .groupBy("genre", "title")
