@@ -322,26 +322,22 @@ def ingest_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def _upsert(spark: SparkSession, name: str, merged: DataFrame, columns: list[str]) -> DataFrame:
-    table = new_folder(spark, name)
-    versioned.commit_version(spark, merged, table)
-    return versioned.read_current(spark, table).select(*columns)
-
-
 def upsert_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge landed movie lines into the movie table and commit it as a new version."""
-    merged = maintenance.upsert_movies(
-        t.movies(spark, folder), ingest.ingest_movie_lines(t.feed_lines(spark, folder))
+    """Merge landed movie lines into a movie table and commit it as a new version."""
+    merged = maintenance.apply_feed(
+        new_folder(spark, "movies"), t.movies(spark, folder),
+        ingest.ingest_movie_lines(t.feed_lines(spark, folder)), "movie_id", maintenance.MOVIE_FIELDS,
     )
-    return _upsert(spark, "movies", merged, [*maintenance.MOVIE_FIELDS, "source"])
+    return merged.select(*maintenance.MOVIE_FIELDS, "source")
 
 
 def upsert_raters(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge landed user lines into the rater table and commit it as a new version."""
-    merged = maintenance.upsert_raters(
-        t.raters(spark, folder), ingest.ingest_user_lines(t.feed_lines(spark, folder))
+    """Merge landed user lines into a rater table and commit it as a new version."""
+    merged = maintenance.apply_feed(
+        new_folder(spark, "raters"), t.raters(spark, folder),
+        ingest.ingest_user_lines(t.feed_lines(spark, folder)), "user_id", maintenance.RATER_FIELDS,
     )
-    return _upsert(spark, "raters", merged, [*maintenance.RATER_FIELDS, "source"])
+    return merged.select(*maintenance.RATER_FIELDS, "source")
 
 
 APPENDED_SCHEMA = (

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelex.operators.relational import latest_per_key, lookup_join
+from cinelex.sources import versioned
 
 MOVIE_FIELDS = ["movie_id", "title", "genres"]
 RATER_FIELDS = ["user_id", "gender", "age", "occupation", "zip"]
@@ -51,6 +52,22 @@ def upsert_raters(raters: DataFrame, feed_users: DataFrame) -> DataFrame:
     return merge_latest(raters, feed_users, "user_id", RATER_FIELDS)
 
 
+def apply_feed(table: str, seed: DataFrame, feed_rows: DataFrame, key: str,
+               fields: list[str]) -> DataFrame:
+    """Merge ``feed_rows`` into the versioned table at ``table`` and commit the next version.
+
+    The merge starts from the table's latest committed version, or from
+    ``seed`` (the raw table) when nothing has been committed yet. Applying the
+    same feed again commits a version with the same rows. Returns the rows of
+    the new version.
+    """
+    spark = seed.sparkSession
+    current = versioned.read_current(spark, table)
+    base = current if current is not None else seed
+    versioned.commit_version(spark, merge_latest(base, feed_rows, key, fields), table)
+    return versioned.read_current(spark, table)
+
+
 UPSERT_MOVIES_SQL = """
 WITH feed AS (
   SELECT line_no, string_split(line, ', ') AS f FROM feed_lines WHERE file = 'movies_delta.txt'
