@@ -29,15 +29,13 @@ from cinelex.plans import (
     reviews,
 )
 from cinelex.sources import feed as fd
+from cinelex.sources import files
 from cinelex.sources import tables as t
 from cinelex.sources import versioned
-from cinelex.sources.text import read_tsv, write_tsv
+from cinelex.sources.text import write_tsv
 from cinelex.streaming import jobs as streams
 from cinelex.workspace import new_folder
 
-TOKEN_SCHEMA = "word string, category string, aspect string, sentiment string"
-
-
 # --- ratings ---------------------------------------------------------------
 
 def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,14 +196,14 @@ def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Store the review tokens as headerless tab-separated text for later jobs; return the stored rows."""
     out = new_folder(spark, "review_tokens")
     write_tsv(_tokens(spark, folder), out)
-    return read_tsv(spark, out, TOKEN_SCHEMA)
+    return files.scan_tokens(spark, out)
 
 
 def token_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Store the tokens as tab-separated text and return them read back with their schema."""
     out = new_folder(spark, "review_tokens")
     write_tsv(_tokens(spark, folder), out)
-    return read_tsv(spark, out, TOKEN_SCHEMA)
+    return files.scan_tokens(spark, out)
 
 
 def normalized_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,27 @@ def candidate_tokens(reviews: DataFrame) -> DataFrame:
     return words.where(F.col("word").isNotNull())
 
 
+def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Tokens whose ``word`` is not exactly a listed stop word (an anti join).
+
+    Repeated list entries change nothing and phrases never match a token.
+    """
+    return tokens.join(_stop_list(stopwords), "word", "left_anti")
+
+
+def mark_stopwords(tokens: DataFrame, stopwords: DataFrame, flag: str = "is_stop") -> DataFrame:
+    """Tokens with a boolean ``flag`` telling whether the word is a stop word; no row is dropped.
+
+    The list is de-duplicated first, so a word listed twice does not double
+    its tokens.
+    """
+    listed = bounded_broadcast(
+        stopwords.select(F.col("word").alias("_stop")).distinct(), STOPWORD_BROADCAST_ROWS
+    )
+    marked = tokens.join(listed, F.col("word") == F.col("_stop"), "left")
+    return marked.withColumn(flag, F.col("_stop").isNotNull()).drop("_stop")
+
+
 def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Cleaned review words without stop words: ``word, category, aspect, sentiment``.
 
@@ -61,7 +82,7 @@ def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     words are kept; labels are copied unchanged. Stop words match whole tokens
     exactly, so repeated list entries change nothing and phrases never match.
     """
-    return candidate_tokens(reviews).join(_stop_list(stopwords), "word", "left_anti")
+    return remove_stopwords(candidate_tokens(reviews), stopwords)
 
 
 REVIEW_TOKENS_SQL = """
@@ -167,17 +188,14 @@ def review_length_by_category(reviews: DataFrame, stopwords: DataFrame) -> DataF
     a review made only of stop words still counts with 0; the per-review count
     combines map-side, because a review's tokens stay in its partition.
     """
-    listed = bounded_broadcast(
-        stopwords.select(F.col("word").alias("stop")).distinct(), STOPWORD_BROADCAST_ROWS
-    )
     rows = review_words(reviews).select(
         F.monotonically_increasing_id().alias("rid"), "category", "words"
     )
-    marks = rows.select("rid", "category", F.explode_outer("words").alias("word")).join(
-        listed, F.col("word") == F.col("stop"), "left"
+    marks = mark_stopwords(
+        rows.select("rid", "category", F.explode_outer("words").alias("word")), stopwords
     )
     per_review = marks.groupBy("rid", "category").agg(
-        F.count(F.when(F.col("stop").isNull(), F.col("word"))).alias("n_tokens")
+        F.count(F.when(~F.col("is_stop"), F.col("word"))).alias("n_tokens")
     )
     return per_review.groupBy("category").agg(
         F.count("*").alias("n_reviews"),

@@ -6,6 +6,7 @@
 * Users: ``id, gender, age, occupation, zip`` lines.
 * Reviews: ``id;review;category;aspect;sentiment`` lines with no quoting.
 * Stop words: one entry per line, taken as written.
+* Tokens: the stored token table, tab-separated with empty fields for nulls.
 
 Line order within a file is kept in ``line_no`` so that later lines can
 override earlier ones. Short lines are skipped; rating and user lines with a
@@ -21,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelex.sources import feed as fd
-from cinelex.sources.text import read_lines
+from cinelex.sources.text import read_lines, read_tsv
+
+TOKEN_SCHEMA = "word string, category string, aspect string, sentiment string"
 
 
 def _lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -66,6 +69,11 @@ def scan_stopwords(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("word")).where(F.col("word") != "")
 
 
+def scan_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored token table (tab-separated ``word, category, aspect, sentiment``; empty is null)."""
+    return read_tsv(spark, folder, TOKEN_SCHEMA)
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     """Rows without a ``reason``, without that column."""
     return parsed.where(F.col("reason").isNull()).drop("reason")
