@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelex.operators.relational import spread
 from cinelex.plans import (
@@ -449,23 +450,27 @@ def _factor_model(spark: SparkSession, folder: str, base: str):
     opinions, user_ids, movie_ids = learning.prepare_opinions(
         t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder), base
     )
-    learning.als().fit(opinions).write().save(f"{base}/model")
+    fitted, mean = learning.fit_factors(opinions)
+    fitted.write().save(f"{base}/model")
     model = ALSModel.load(f"{base}/model")
-    learning.rmse(model, opinions).write.parquet(f"{base}/metrics")
-    return model, opinions, user_ids, movie_ids
+    learning.rmse(model, opinions, mean).withColumn("mean_rating", F.lit(mean)).write.parquet(
+        f"{base}/metrics"
+    )
+    return model, mean, opinions, user_ids, movie_ids
 
 
 def rating_matrix_factorization(spark: SparkSession, folder: str) -> DataFrame:
     """Learn rater and movie factors by ALS; store the model; return the factors."""
     base = new_folder(spark, "rating_factors")
-    model, _, user_ids, movie_ids = _factor_model(spark, folder, base)
+    model, _, _, user_ids, movie_ids = _factor_model(spark, folder, base)
     return learning.factor_table(model, user_ids, movie_ids)
 
 
 def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each rater's ten best-predicted titles they have not rated."""
     base = new_folder(spark, "movie_recommendations")
-    model, opinions, user_ids, movie_ids = _factor_model(spark, folder, base)
+    model, mean, opinions, user_ids, movie_ids = _factor_model(spark, folder, base)
     return learning.recommend_titles(
-        model, opinions, user_ids, movie_ids, t.movies(spark, folder), f"{base}/recommend"
+        model, opinions, user_ids, movie_ids, t.movies(spark, folder), f"{base}/recommend",
+        mean=mean,
     )
