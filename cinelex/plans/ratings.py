@@ -234,9 +234,14 @@ def rated_by_known_raters(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     return lookup_join(counted_ratings(ratings), people, "user_id", bound=raters)
 
 
-def _segment_totals(rated: DataFrame, segment: Column, labels: list[str], names: list[str],
-                    keys: list[str]) -> DataFrame:
-    """Per key: conditional sums and counts for every label, plus the overall count."""
+def segment_totals(rated: DataFrame, segment: Column, labels: list[str], names: list[str],
+                   keys: list[str]) -> DataFrame:
+    """Per key: ``{name}_total`` and ``{name}_n`` for rows whose segment equals each label, and ``n``.
+
+    One pass computes every segment's partial sums (a pivot of means over a
+    fixed label list); rows with other labels still count in ``n``, so their
+    key keeps a row.
+    """
     aggs = []
     for label, name in zip(labels, names):
         picked = F.when(segment == label, F.col("rating"))
@@ -245,7 +250,8 @@ def _segment_totals(rated: DataFrame, segment: Column, labels: list[str], names:
     return rated.groupBy(*keys).agg(*aggs)
 
 
-def _merge_segments(per_movie: DataFrame, lookup: DataFrame, key: str, names: list[str]) -> DataFrame:
+def merge_segments(per_movie: DataFrame, lookup: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """Join per-movie segment sums to a lookup and add them up per ``key`` (title or genre)."""
     sums = [F.sum(f"{name}_{part}").alias(f"{name}_{part}") for name in names for part in ("total", "n")]
     return per_movie.join(lookup, "movie_id").groupBy(key).agg(*sums, F.sum("n").alias("n"))
 
@@ -257,9 +263,9 @@ def rating_by_gender(ratings: DataFrame, movies: DataFrame, raters: DataFrame) -
     the title a row but enter neither mean.
     """
     rated = rated_by_known_raters(ratings, raters)
-    per_movie = _segment_totals(rated, gender_side("gender"), ["M", "F"], ["male", "female"],
+    per_movie = segment_totals(rated, gender_side("gender"), ["M", "F"], ["male", "female"],
                                 ["movie_id"])
-    t = _merge_segments(per_movie, movie_titles(movies), "title", ["male", "female"])
+    t = merge_segments(per_movie, movie_titles(movies), "title", ["male", "female"])
     return t.select(
         "title",
         F.coalesce(_mean(F.col("male_total"), F.col("male_n")), F.lit(0.0)).alias("male_avg"),
@@ -290,8 +296,8 @@ def rating_by_age_group(ratings: DataFrame, movies: DataFrame, raters: DataFrame
     """
     rated = rated_by_known_raters(ratings, raters).where(F.col("age").isNotNull())
     names = [c.removeprefix("avg_") for c in AGE_BAND_COLUMNS]
-    per_movie = _segment_totals(rated, age_band("age"), list(AGE_BANDS), names, ["movie_id"])
-    t = _merge_segments(per_movie, movie_titles(movies), "title", names)
+    per_movie = segment_totals(rated, age_band("age"), list(AGE_BANDS), names, ["movie_id"])
+    t = merge_segments(per_movie, movie_titles(movies), "title", names)
     return t.select(
         "title",
         *[_mean(F.col(f"{n}_total"), F.col(f"{n}_n")).alias(c) for n, c in zip(names, AGE_BAND_COLUMNS)],
@@ -317,9 +323,9 @@ GROUP BY title
 def genre_rating_by_gender(ratings: DataFrame, movies: DataFrame, raters: DataFrame) -> DataFrame:
     """Per genre tag, male and female mean ratings (0.0 when none) and all contributions."""
     rated = rated_by_known_raters(ratings, raters)
-    per_movie = _segment_totals(rated, gender_side("gender"), ["M", "F"], ["male", "female"],
+    per_movie = segment_totals(rated, gender_side("gender"), ["M", "F"], ["male", "female"],
                                 ["movie_id"])
-    g = _merge_segments(per_movie, movie_genres(movies), "genre", ["male", "female"])
+    g = merge_segments(per_movie, movie_genres(movies), "genre", ["male", "female"])
     return g.select(
         "genre",
         F.coalesce(_mean(F.col("male_total"), F.col("male_n")), F.lit(0.0)).alias("male_avg"),
@@ -342,8 +348,8 @@ def genre_rating_by_age_group(ratings: DataFrame, movies: DataFrame, raters: Dat
     """Per genre tag, the mean rating in each of four rater age bands; null for an empty band."""
     rated = rated_by_known_raters(ratings, raters).where(F.col("age").isNotNull())
     names = [c.removeprefix("avg_") for c in AGE_BAND_COLUMNS]
-    per_movie = _segment_totals(rated, age_band("age"), list(AGE_BANDS), names, ["movie_id"])
-    g = _merge_segments(per_movie, movie_genres(movies), "genre", names)
+    per_movie = segment_totals(rated, age_band("age"), list(AGE_BANDS), names, ["movie_id"])
+    g = merge_segments(per_movie, movie_genres(movies), "genre", names)
     return g.select(
         "genre",
         *[_mean(F.col(f"{n}_total"), F.col(f"{n}_n")).alias(c) for n, c in zip(names, AGE_BAND_COLUMNS)],
