@@ -80,7 +80,11 @@ FROM ({CURRENT_RATERS_SQL})
 
 
 def title_collisions(movies: DataFrame) -> DataFrame:
-    """Titles carried by the current rows of two or more movie ids, with the ids sorted."""
+    """Titles carried by the current rows of two or more movie ids, with the ids sorted.
+
+    The id list is the result itself, so each row holds as many ids as share
+    its title; the count per title is a partial (map-side) aggregation.
+    """
     pairs = current_movies(movies, ["title"])
     return (
         pairs.groupBy("title")
