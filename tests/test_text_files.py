@@ -10,6 +10,7 @@ import tempfile
 
 import pytest
 
+from cinelex.plans import lookups
 from cinelex.plans import ratings as r
 from cinelex.plans import reports as rep
 from cinelex.plans import reviews as rv
@@ -183,3 +184,20 @@ def test_read_lines_keeps_file_order_across_splits(spark, folder):
     finally:
         spark.conf.set(key, before)
     assert [x.line for x in lines] == [f"line {i}" for i in range(50_000)]
+
+
+def test_later_line_wins_across_splits(spark, folder):
+    lines = [f"{i}, Title {i} (2000), Drama" for i in range(30_000)]
+    lines[10] = "7, Early Name (1990), Drama"
+    lines[29_000] = "7, Late Name (1990), Drama"
+    path = _write(folder, "movies_big.txt", lines)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        movies = files.scan_movies(spark, path)
+        assert movies.rdd.getNumPartitions() > 1
+        current = {r.movie_id: r.title for r in lookups.current_movies(movies).where("movie_id = '7'").collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert current == {"7": "Late Name (1990)"}
