@@ -31,8 +31,22 @@ def _lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return read_lines(spark, path).withColumn("line_id", F.col("line_no"))
 
 
-def scan_ratings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Parsed rating lines of every file, with ``shard`` (1-based file position) and ``reason``."""
+def strict(parsed: DataFrame, what: str) -> DataFrame:
+    """Fail the job on the first row with a ``reason`` instead of keeping it aside.
+
+    The check is a filter, so every row is evaluated; a failing expression in
+    a column that a later projection drops would be pruned away and never run.
+    """
+    failure = F.raise_error(F.concat(F.lit(f"malformed {what} line: "), F.col("reason")))
+    return parsed.where(F.when(F.col("reason").isNotNull(), failure).isNull())
+
+
+def scan_ratings(spark: SparkSession, paths: Sequence[str], fail_on_malformed: bool = False) -> DataFrame:
+    """Parsed rating lines of every file, with ``shard`` (1-based file position) and ``reason``.
+
+    With ``fail_on_malformed`` a line with a malformed rating stops the job
+    instead of being kept with its reason.
+    """
     frames = []
     for shard, path in enumerate(paths, start=1):
         parsed = fd.parse_rating_lines(_lines(spark, path))
@@ -42,7 +56,7 @@ def scan_ratings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return out
+    return strict(out, "rating") if fail_on_malformed else out
 
 
 def scan_movies(spark: SparkSession, path: str) -> DataFrame:

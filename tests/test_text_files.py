@@ -201,3 +201,14 @@ def test_later_line_wins_across_splits(spark, folder):
     finally:
         spark.conf.set(key, before)
     assert current == {"7": "Late Name (1990)"}
+
+
+def test_strict_scan_fails_on_a_malformed_rating(spark, folder):
+    path = _write(folder, "r.txt", ["1, 7, 4.0, 0", "1, 8, abc, 0"])
+    lenient = files.scan_ratings(spark, [path])
+    assert files.good_rows(lenient).count() == 1
+    strict = files.scan_ratings(spark, [path], fail_on_malformed=True)
+    with pytest.raises(Exception, match="malformed rating line"):
+        strict.select("user_id").collect()
+    clean = files.scan_ratings(spark, [_write(folder, "ok.txt", ["1, 7, 4.0, 0"])], fail_on_malformed=True)
+    assert clean.count() == 1
