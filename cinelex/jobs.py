@@ -12,6 +12,8 @@ tables to them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,8 @@ from cinelex.sources.text import write_tsv
 from cinelex.streaming import jobs as streams
 from cinelex.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 # --- ratings ---------------------------------------------------------------
 
 def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,6 +447,9 @@ def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     learning.fit_sentiment(reviews).write().save(f"{out}/model")
     model = PipelineModel.load(f"{out}/model")
     learning.holdout_accuracy(model, reviews).write.parquet(f"{out}/metrics")
+    metrics = spark.read.parquet(f"{out}/metrics").first()
+    log.info("sentiment model in %s: held-out accuracy %.4f on %d reviews",
+             out, metrics.accuracy or 0.0, metrics.n_test)
     return learning.score_reviews(model, reviews)
 
 
