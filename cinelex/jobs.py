@@ -410,14 +410,14 @@ def streaming_movie_rating_summary(spark: SparkSession, folder: str) -> DataFram
     movies = t.movies(spark, folder)
     titles = streams.title_snapshot(movies, f"{base}/titles")
     totals = streams.movie_rating_totals(_stream(spark, folder, "ratings"), movies, titles)
-    streams.start(totals, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    streams.start(totals, f"{base}/checkpoint", f"{base}/table").awaitTermination()
     return streams.summary_from_totals(streams.current_rows(spark, f"{base}/table", "title"))
 
 
 def streaming_hourly_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = new_folder(spark, "streaming_hourly_rating_counts")
     totals = streams.hourly_rating_totals(_stream(spark, folder, "ratings"))
-    streams.start(totals, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    streams.start(totals, f"{base}/checkpoint", f"{base}/table").awaitTermination()
     return streams.hourly_from_totals(streams.current_rows(spark, f"{base}/table", "window_start"))
 
 
@@ -426,7 +426,7 @@ def streaming_review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = streams.review_word_counts(
         _stream(spark, folder, "hotel_reviews"), t.stopwords(spark, folder)
     )
-    streams.start(counts, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    streams.start(counts, f"{base}/checkpoint", f"{base}/table").awaitTermination()
     return streams.current_rows(spark, f"{base}/table", "word")
 
 
@@ -434,7 +434,7 @@ def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     base = new_folder(spark, "streaming_feed_ingest")
     lines = streams.landed_rating_lines(_stream(spark, folder, "feed_lines"))
     writer = streams.feed_ingest_writer(f"{base}/ratings_shard3", f"{base}/quarantine")
-    streams.start(lines, "", f"{base}/checkpoint", mode="append", writer=writer).awaitTermination()
+    streams.start(lines, f"{base}/checkpoint", mode="append", writer=writer).awaitTermination()
     return streams.read_ingested(spark, f"{base}/ratings_shard3")
 
 
