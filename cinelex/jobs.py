@@ -103,6 +103,10 @@ def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.monthly_rating_trend(t.ratings(spark, folder))
 
 
+def genre_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.genre_rating_trend(t.ratings(spark, folder), t.movies(spark, folder))
+
+
 def rater_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.rater_cohorts(t.ratings(spark, folder))
 

@@ -437,3 +437,35 @@ SELECT strftime(make_timestamp(f.first_ts * 1000000), '%Y-%m') AS cohort,
        count(DISTINCT r.user_id) AS n_raters, count(*) AS n_ratings, avg(r.rating) AS avg_rating
 FROM r JOIN firsts f USING (user_id) GROUP BY 1
 """
+
+
+def utc_year(ts_seconds: Column) -> Column:
+    """The UTC calendar year of a Unix time, whatever the session time zone."""
+    day = F.floor(ts_seconds / F.lit(86400)).cast("int")
+    return F.year(F.date_from_unix_date(day))
+
+
+def genre_rating_trend(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre tag and UTC year of the rating: number of ratings and their mean.
+
+    Ratings are summed per (movie_id, year) first, then fanned out to the
+    movie's tags, so the rating rows are never multiplied by their tags.
+    Rows with null rating or null ts are left out.
+    """
+    rows = counted_ratings(ratings).where(F.col("ts").isNotNull())
+    per_movie = rating_totals(rows.withColumn("year", utc_year(F.col("ts"))), ["movie_id", "year"])
+    return (
+        per_movie.join(movie_genres(movies), "movie_id")
+        .groupBy("genre", "year")
+        .agg(F.sum("total").alias("total"), F.sum("n").alias("n_ratings"))
+        .select("genre", "year", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("avg_rating"))
+    )
+
+
+GENRE_RATING_TREND_SQL = f"""
+SELECT g.genre, CAST(year(make_timestamp(r.ts * 1000000)) AS INTEGER) AS year,
+       count(*) AS n_ratings, avg(r.rating) AS avg_rating
+FROM ratings r JOIN ({MOVIE_GENRES_SQL}) g USING (movie_id)
+WHERE r.rating IS NOT NULL AND r.ts IS NOT NULL
+GROUP BY 1, 2
+"""
