@@ -469,3 +469,53 @@ FROM ratings r JOIN ({MOVIE_GENRES_SQL}) g USING (movie_id)
 WHERE r.rating IS NOT NULL AND r.ts IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+AFFINITY_MIN_RATINGS = 5
+
+
+def rater_genre_affinity(ratings: DataFrame, movies: DataFrame,
+                         min_ratings: int = AFFINITY_MIN_RATINGS) -> DataFrame:
+    """Per rater, the genre whose ratings sit furthest above the rater's own mean.
+
+    Only ratings of known movies count. A rater's mean is over their ratings;
+    a genre's mean counts each rating once per tag occurrence, and a genre
+    needs ``min_ratings`` contributions to qualify. Ties go to the smaller
+    genre. Ratings are reduced per (rater, movie) before the tag fan-out.
+    """
+    per_pair = rating_totals(counted_ratings(ratings), ["user_id", "movie_id"])
+    per_pair = per_pair.join(movie_titles(movies).select("movie_id"), "movie_id")
+    per_rater = per_pair.groupBy("user_id").agg(
+        (F.sum("total") / F.sum("n")).alias("rater_avg")
+    )
+    per_genre = (
+        lookup_join(per_pair, movie_genres(movies), "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("total").alias("total"), F.sum("n").alias("n_ratings"))
+        .where(F.col("n_ratings") >= min_ratings)
+        .withColumn("genre_avg", F.col("total") / F.col("n_ratings"))
+    )
+    scored = per_genre.join(per_rater, "user_id").withColumn(
+        "affinity", F.col("genre_avg") - F.col("rater_avg")
+    )
+    best = top_k_per_group(scored, "user_id", [F.desc("affinity"), F.asc("genre")], 1)
+    return best.select("user_id", "genre", "n_ratings", "genre_avg", "rater_avg", "affinity")
+
+
+RATER_GENRE_AFFINITY_SQL = f"""
+WITH r AS (
+  SELECT r.user_id, r.movie_id, r.rating FROM ratings r
+  JOIN ({CURRENT_MOVIES_SQL}) m USING (movie_id) WHERE r.rating IS NOT NULL
+), raters_avg AS (
+  SELECT user_id, avg(rating) AS rater_avg FROM r GROUP BY user_id
+), genres AS (
+  SELECT r.user_id, g.genre, count(*) AS n_ratings, avg(r.rating) AS genre_avg
+  FROM r JOIN ({MOVIE_GENRES_SQL}) g USING (movie_id)
+  GROUP BY r.user_id, g.genre HAVING count(*) >= {AFFINITY_MIN_RATINGS}
+)
+SELECT user_id, genre, n_ratings, genre_avg, rater_avg, genre_avg - rater_avg AS affinity FROM (
+  SELECT g.*, a.rater_avg,
+         row_number() OVER (PARTITION BY g.user_id ORDER BY g.genre_avg - a.rater_avg DESC, g.genre) AS k
+  FROM genres g JOIN raters_avg a USING (user_id)
+) WHERE k = 1
+"""
