@@ -107,6 +107,10 @@ def genre_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.genre_rating_trend(t.ratings(spark, folder), t.movies(spark, folder))
 
 
+def title_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.title_rating_drift(t.ratings(spark, folder), t.movies(spark, folder))
+
+
 def rater_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.rater_genre_affinity(t.ratings(spark, folder), t.movies(spark, folder))
 

@@ -519,3 +519,29 @@ SELECT user_id, genre, n_ratings, genre_avg, rater_avg, genre_avg - rater_avg AS
   FROM genres g JOIN raters_avg a USING (user_id)
 ) WHERE k = 1
 """
+
+
+def title_rating_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per title and UTC year of the rating: number of ratings and their mean.
+
+    Summed per (movie_id, year) before the title lookup, so a movie holding
+    many ratings costs one partial row per task and year. Rows with null
+    rating or null ts are left out.
+    """
+    rows = counted_ratings(ratings).where(F.col("ts").isNotNull())
+    per_movie = rating_totals(rows.withColumn("year", utc_year(F.col("ts"))), ["movie_id", "year"])
+    return (
+        per_movie.join(movie_titles(movies), "movie_id")
+        .groupBy("title", "year")
+        .agg(F.sum("total").alias("total"), F.sum("n").alias("n_ratings"))
+        .select("title", "year", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("avg_rating"))
+    )
+
+
+TITLE_RATING_DRIFT_SQL = f"""
+SELECT m.title, CAST(year(make_timestamp(r.ts * 1000000)) AS INTEGER) AS year,
+       count(*) AS n_ratings, avg(r.rating) AS avg_rating
+FROM ratings r JOIN ({CURRENT_MOVIES_SQL}) m USING (movie_id)
+WHERE r.rating IS NOT NULL AND r.ts IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -39,6 +39,8 @@ CASES = [
      r.GENRE_RATING_TREND_SQL),
     ("affinity", lambda s, d: r.rater_genre_affinity(t.ratings(s, d), t.movies(s, d)),
      r.RATER_GENRE_AFFINITY_SQL),
+    ("title_drift", lambda s, d: r.title_rating_drift(t.ratings(s, d), t.movies(s, d)),
+     r.TITLE_RATING_DRIFT_SQL),
     ("cohorts", lambda s, d: r.rater_cohorts(t.ratings(s, d)), r.RATER_COHORTS_SQL),
     ("monthly", lambda s, d: r.monthly_rating_trend(t.ratings(s, d)), r.MONTHLY_RATING_TREND_SQL),
     ("with_titles", lambda s, d: rr.rated_with_titles(t.ratings(s, d), t.movies(s, d)),
