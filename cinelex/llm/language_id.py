@@ -97,28 +97,25 @@ class ByteNetwork:
         found = {"out": np.einsum("tnh,tnl->hl", both, error), "bias": error.sum((0, 1))}
         from_above = error @ w["out"].T
         for way, part in (("f", slice(0, h)), ("b", slice(h, 2 * h))):
-            into, over = np.zeros_like(w[f"{way}_in"]), np.zeros_like(w[f"{way}_state"])
+            recur = w[f"{way}_state"]
+            into, over = np.zeros_like(w[f"{way}_in"]), np.zeros_like(recur)
             later = np.zeros((len(grid), h), np.float32)
             for t, state, reset, update, fresh in reversed(read[way][1]):
                 later = later + from_above[t, :, part]
                 here = later * mask[:, t, None]
                 d_fresh = here * update * (1 - fresh**2)
-                d_mixed = d_fresh @ over[:, 2 * h :].T
+                d_mixed = d_fresh @ recur[:, 2 * h :].T
                 d_reset = d_mixed * state * reset * (1 - reset)
                 d_update = here * (fresh - state) * update * (1 - update)
                 d_gates = np.concatenate([d_reset, d_update], 1)
                 np.add.at(into, grid[:, t], np.concatenate([d_gates, d_fresh], 1))
                 over[:, : 2 * h] += state.T @ d_gates
                 over[:, 2 * h :] += (reset * state).T @ d_fresh
-                later = later - here * update + d_mixed * reset + d_gates @ over_t(w[f"{way}_state"], h)
+                later = later - here * update + d_mixed * reset + d_gates @ recur[:, : 2 * h].T
             found[f"{way}_in"], found[f"{way}_state"] = into, over
         return found
 
 
-def over_t(state: np.ndarray, h: int) -> np.ndarray:
-    return state[:, : 2 * h].T
-
-
 def log_softmax(scores: np.ndarray) -> np.ndarray:
     scores = scores - scores.max(-1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(-1, keepdims=True))

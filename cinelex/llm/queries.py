@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinelex.llm import line_dedup, mixing, packing, simhash
+from cinelex.llm import language_id, license_scan, line_dedup, mixing, packing, simhash
+from cinelex.llm.common import in_held_out
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +33,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its tokens and its place in a training sequence."""
     return packing.pack(documents(spark, folder))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, the places of plain licence phrases, and the labels of all licence notices."""
+    return license_scan.scan_licenses(documents(spark, folder)).drop("notices")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language by the network, which never sees the held-out third while it learns."""
+    rows = documents(spark, folder)
+    network = language_id.train(rows.where(~in_held_out(F.col("doc_id"), 3, 1)))
+    found = language_id.predict(rows, network)
+    return found.select("doc_id", in_held_out(F.col("doc_id"), 3, 1).alias("held_out"), "lang_pred", "score")
