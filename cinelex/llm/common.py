@@ -71,3 +71,13 @@ def join_counted(left: DataFrame, right: DataFrame, keys: list[str], count: str,
         .withColumn("_found", F.coalesce("_found", "_match"))
     )
     return joined.select(*left.columns, *[F.col(f"_found.{v}").alias(v) for v in values])
+
+
+def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows (doc_id, text, label) of each label, or all where there are fewer, by a hash of the row.
+
+    The labels are few: one row a label is counted and broadcast.
+    """
+    share = rows.groupBy(label).agg((F.lit(float(per_label)) / F.count("*")).alias("_share"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 16) / F.lit(2.0**48)
+    return rows.join(F.broadcast(share), label).where(place < F.col("_share")).drop("_share")

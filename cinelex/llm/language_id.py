@@ -12,9 +12,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from cinelex.llm.common import map_batches
+from cinelex.llm.common import labelled_sample, map_batches
 
 UNKNOWN = "und"
 #: Words longer than this many bytes are read in parts of this length.
@@ -140,15 +140,12 @@ def fit(words: list[bytes], truth: np.ndarray, labels: list[str], rounds: int =
 def train(labelled: DataFrame, documents_per_label: int = 300, words_per_document: int = 200) -> ByteNetwork | None:
     """Fit the network on rows of (doc_id, text, lang); None if no row has a language and a letter.
 
-    It learns from a bounded sample: at most ``documents_per_label`` documents
-    a language, by the hash of their text, and ``words_per_document`` words of
-    each, spread evenly over the document.
+    It learns from a bounded sample: about ``documents_per_label`` documents a
+    language, by a hash, and at most ``words_per_document`` words of each,
+    spread evenly over the document.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (
-        labelled.where("lang is not null and text is not null").select("text", "lang")
-        .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= documents_per_label).select("text", "lang")
-    )
+    known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sample = labelled_sample(known, "lang", documents_per_label).select("text", "lang")
 
     def rows(batches):
         for batch in batches:
