@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinelex.llm import language_id, license_scan, line_dedup, mixing, packing, simhash
+from cinelex.llm import language_id, license_scan, line_dedup, mixing, packing, quality, simhash, span_dedup
 from cinelex.llm.common import in_held_out
 
 
@@ -46,3 +46,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.train(rows.where(~in_held_out(F.col("doc_id"), 3, 1)))
     found = language_id.predict(rows, network)
     return found.select("doc_id", in_held_out(F.col("doc_id"), 3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its counts, whether the fixed rules fail it, and whether it is kept.
+
+    The line labeller learns from the documents that ``labels`` calls good or bad.
+    """
+    rows = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    return quality.judge(rows, quality.train(rows.select("doc_id", "text").join(labels, "doc_id"))).drop("content_share")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its text without passages that stand elsewhere before, and how many sentences went."""
+    return span_dedup.drop_repeated_passages(documents(spark, folder))
