@@ -23,7 +23,7 @@ from cinelex.llm.common import join_counted, map_batches, stored
 ENDS = re.compile(rb"[.!?][\"')\]]*(?=[ \t\x0b\x0c\r])|\n")
 WORD = re.compile(rb"[^ \t\n\x0b\x0c\r]+")
 #: Sentences of more words are cut after one word in CUT_ONE_IN.
-LONG, CUT_ONE_IN = 12, 6
+LONG, CUT_ONE_IN = 16, 8
 
 
 def sentences(text: bytes) -> Iterator[tuple[int, int]]:
@@ -40,36 +40,34 @@ def sentences(text: bytes) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def runs(text: bytes, length: int, min_words: int) -> tuple[list[int], list[int], list[int]]:
-    """For every run: the first and last sentence, and the hash of its lower-cased words.
+def runs(text: bytes, length: int, min_words: int) -> tuple[list[int], list[bytes]]:
+    """For every run: its first and last sentence in one number, and the hash of its lower-cased words.
 
     A run has ``length`` sentences with words, or more where these hold fewer
     than ``min_words`` words.
     """
     filled = [(i, words) for i, (a, b) in enumerate(sentences(text)) if (words := text[a:b].lower().split())]
     sizes = np.cumsum([0, *[len(words) for _, words in filled]])
-    first, last, keys = [], [], []
+    places, keys = [], []
     ends = np.maximum(np.searchsorted(sizes, sizes[:-1] + min_words), np.arange(len(filled)) + length)
     for i, end in enumerate(ends.tolist()):
         if end > len(filled):
             break
-        joined = b" ".join(w for _, words in filled[i:end] for w in words)
-        first.append(filled[i][0])
-        last.append(filled[end - 1][0])
-        keys.append(xxhash.xxh3_128_digest(joined))
-    return first, last, keys
+        keys.append(xxhash.xxh3_128_digest(b" ".join(w for _, words in filled[i:end] for w in words))[:12])
+        places.append(filled[i][0] << 32 | filled[end - 1][0])
+    return places, keys
 
 
-def drop_repeated_passages(documents: DataFrame, run_sentences: int = 3, min_words: int = 20) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, run_sentences: int = 2, min_words: int = 16) -> DataFrame:
     """Per row of (doc_id, text): doc_id, text without repeated passages, n_sentences, n_removed.
 
     A passage counts as repeated if ``run_sentences`` or more of its sentences
     in a row, with at least ``min_words`` words, stand anywhere else, in the
     same document or another, whatever the case of their letters and the white
-    space between words. The place with the smallest (doc_id, position) stays.
-    Equal rows are treated alike, as one document. Rows without an id come
-    after all others. A null or empty text becomes an empty one, with one
-    sentence.
+    space between words. The first place in the document with the smallest
+    ``doc_id`` stays. Rows that share an id are one document. Rows without an
+    id lose what a document with an id holds, and keep the rest. A null or
+    empty text becomes an empty one, with one sentence.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
@@ -77,31 +75,31 @@ def drop_repeated_passages(documents: DataFrame, run_sentences: int = 3, min_wor
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 raw = (text.as_py() or "").encode()
-                first, last, keys = runs(raw, run_sentences, min_words)
-                halves = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2)
+                places, keys = runs(raw, run_sentences, min_words)
+                halves = np.frombuffer(b"".join(keys), [("key", "<i8"), ("check", "<i4")])
+                first = set()
                 row = xxhash.xxh64_intdigest(raw, 42)
                 yield {
-                    "doc_id": pa.array([doc_id.as_py()] * len(first), doc_id.type),
-                    "_text": pa.array(np.full(len(first), row, np.uint64).view(np.int64)),
-                    "_first": pa.array(first, pa.int32()), "_last": pa.array(last, pa.int32()),
-                    "_key": pa.array(halves[:, 0]), "_check": pa.array(halves[:, 1]),
+                    "doc_id": pa.array([doc_id.as_py()] * len(keys), doc_id.type),
+                    "_text": pa.array(np.full(len(keys), row, np.uint64).view(np.int64)),
+                    "_place": pa.array(places, pa.int64()),
+                    "_key": pa.array(halves["key"].copy()), "_check": pa.array(halves["check"].copy()),
+                    "_again": pa.array([k in first or bool(first.add(k)) for k in keys], pa.bool_()),
                 }
 
     spans = stored(
-        map_batches(documents.select("doc_id", "text"), found, f"doc_id {kind}, _text bigint, _first int, _last int, _key bigint, _check bigint"),
+        map_batches(documents.select("doc_id", "text"), found, f"doc_id {kind}, _text bigint, _place bigint, _key bigint, _check int, _again boolean"),
         "sentence-runs",
     )
-    place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "_text", "_first")
     repeated = stored(
-        spans.groupBy("_key", "_check").agg(F.min(place).alias("_keeper"), F.max(place).alias("_other"), F.count("*").alias("_n"))
-        .where("_keeper != _other").select("_key", "_check", "_keeper", "_n"),
+        spans.where("not _again").groupBy("_key", "_check").agg(F.min("doc_id").alias("_keeper"), F.count("*").alias("_n")).where("_n > 1"),
         "repeated-runs",
     )
+    elsewhere = join_counted(spans.where("not _again").drop("_again"), repeated, ["_key", "_check"], "_n", "_text").where("_keeper != doc_id or doc_id is null and _keeper is not null")
     covered = (
-        join_counted(spans, repeated, ["_key", "_check"], "_n", "_text")
-        .where(F.col("_keeper").isNotNull() & (F.col("_keeper") != place))
+        elsewhere.select("doc_id", "_text", "_place").union(spans.where("_again").select("doc_id", "_text", "_place"))
         .groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_of"))
-        .agg(F.collect_set(F.struct("_first", "_last")).alias("_spans"))
+        .agg(F.collect_set("_place").alias("_spans"))
     )
     joined = documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_hash")).join(
         covered, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_of")), "left"
@@ -115,8 +113,8 @@ def drop_repeated_passages(documents: DataFrame, run_sentences: int = 3, min_wor
                 parts = list(sentences(raw))
                 gone = np.zeros(len(parts) + 1, np.int64)
                 for span in spans.as_py() or ():
-                    gone[span["_first"]] += 1
-                    gone[span["_last"] + 1] -= 1
+                    gone[span >> 32] += 1
+                    gone[(span & 0xFFFFFFFF) + 1] -= 1
                 keep = np.cumsum(gone)[:-1] == 0
                 out["text"].append(b"".join(raw[a:b] for (a, b), k in zip(parts, keep) if k).decode())
                 out["n_sentences"].append(len(parts))
