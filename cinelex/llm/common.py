@@ -13,6 +13,8 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cinelex.workspace import new_folder
 
@@ -41,12 +43,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
-    """Run ``rows`` over Arrow batches; it yields dicts of equally long columns."""
-    names = [c.split()[0] for c in schema.split(", ")]
+    """Run ``rows`` over Arrow batches; it yields dicts of equally long columns, which are cast to ``schema``."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def column(values, kind: pa.DataType) -> pa.Array:
+        if not isinstance(values, pa.Array):
+            return pa.array(values, kind)
+        return values if pa.types.is_nested(kind) else values.cast(kind)
 
     def run(batches):
         for out in rows(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(out[n]) if not isinstance(out[n], pa.Array) else out[n] for n in names], names=names)
+            yield pa.RecordBatch.from_arrays([column(out[f.name], f.type) for f in fields], names=fields.names)
 
     return df.mapInArrow(run, schema)
 

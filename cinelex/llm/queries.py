@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinelex.llm import language_id, license_scan, line_dedup, mixing, packing, quality, simhash, span_dedup
+from cinelex.llm import language_id, license_scan, line_dedup, mixing, packing, quality, scoring, simhash, span_dedup
 from cinelex.llm.common import in_held_out
 
 
@@ -61,3 +61,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its text without passages that stand elsewhere before, and how many sentences went."""
     return span_dedup.drop_repeated_passages(documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability by word counts and by the mixing model, learned without the held-out seventh."""
+    held_out = in_held_out(F.col("doc_id"), 7, 2)
+    found = scoring.score(documents(spark, folder), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
