@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinelex.llm import language_id, license_scan, line_dedup, mixing, packing, quality, scoring, simhash, span_dedup
+from cinelex.llm import code_search, language_id, license_scan, line_dedup, mixing, packing, quality, scoring, simhash, span_dedup
 from cinelex.llm.common import in_held_out
 
 
@@ -68,3 +68,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_held_out(F.col("doc_id"), 7, 2)
     found = scoring.score(documents(spark, folder), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector: its ten nearest among all, by the bits of their sign codes."""
+    codes = code_search.stored(code_search.sign_codes(spark.read.parquet(f"{folder}/embeddings.parquet")), "sign-codes")
+    return code_search.nearest_codes(codes, codes.where("vec_id % 50 = 0"))
