@@ -381,8 +381,10 @@ def quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame:
         t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder)
     )
     out = new_folder(spark, "rating_checks")
-    maintenance.split_checked(checked).write.partitionBy("kind").parquet(out)
-    return spark.read.parquet(f"{out}/kind=quarantine").select("shard", "line_no", "reason")
+    split = maintenance.split_checked(checked)
+    split.write.partitionBy("kind").parquet(out)
+    # the schema is given, as a table without bad or without clean rows lacks that folder
+    return spark.read.schema(split.schema).parquet(out).where("kind = 'quarantine'").select("shard", "line_no", "reason")
 
 
 # --- approximate -------------------------------------------------------------
