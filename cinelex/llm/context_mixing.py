@@ -36,6 +36,8 @@ STAGES = 64
 LIMIT = 12.0
 #: Bits of words that are mixed at once.
 BLOCK = 1 << 16
+#: Words that are spelled at once; their arrays fit a processor's cache.
+WORDS_MIXED = 4096
 
 
 def byte_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,11 +56,12 @@ def byte_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, lengths
 
 
-def hashed(*parts: np.ndarray | int) -> np.ndarray:
-    """A 64-bit hash of whole numbers, element by element."""
-    total = np.full(1, 0x9E3779B97F4A7C15, np.uint64)
+def hashed(*parts: np.ndarray | int, start: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of whole numbers, element by element, going on from the hashes in ``start``."""
+    total = np.full(1, 0x9E3779B97F4A7C15, np.uint64) if start is None else start
     for part in parts:
-        total = (total ^ np.asarray(part).astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+        total = total ^ np.asarray(part).astype(np.uint64, copy=False)
+        total *= np.uint64(0xBF58476D1CE4E5B9)
         total ^= total >> np.uint64(29)
     return total
 
@@ -93,8 +96,8 @@ class Spelling:
         left = bits[byte] - 1 - depth
         value = codes[text][byte] >> left
         self.bit = (value & 1).astype(np.int64)
-        node = (value >> 1) | (np.int64(1) << depth)
-        hashes = [hashed(c[byte], node) >> np.uint64(56 - SLOT_BITS) for c in contexts]
+        node = ((value >> 1) | (np.int64(1) << depth)).astype(np.uint64)
+        hashes = [hashed(node, start=c[byte]) >> np.uint64(56 - SLOT_BITS) for c in contexts]
         self.slots = np.stack([(h >> np.uint64(8)).astype(np.int64) for h in hashes])
         self.marks = np.stack([h.astype(np.uint8) for h in hashes[LONG:]])
         self.word = word[byte]
@@ -115,12 +118,12 @@ def claim_slots(spellings: Iterable[Spelling]) -> np.ndarray:
 
 def count_bits(spelling: Spelling, times: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> None:
     """Add each bit of each word, ``times`` over, to ``counts`` (predictor, slot, bit)."""
+    weights = times.astype(counts.dtype)[spelling.word]
     for k in range(PREDICTORS):
-        weight = times[spelling.word].astype(np.float64)
+        weight = weights
         if k >= LONG:
-            weight *= owners[k - LONG][spelling.slots[k]] == spelling.marks[k - LONG]
-        flat = np.bincount(spelling.slots[k] * 2 + spelling.bit, weight, minlength=2 << SLOT_BITS)
-        counts[k] += flat.reshape(-1, 2).astype(counts.dtype)
+            weight = weights * (owners[k - LONG][spelling.slots[k]] == spelling.marks[k - LONG])
+        np.add.at(counts[k].reshape(-1), spelling.slots[k] * 2 + spelling.bit, weight)
 
 
 def evidence(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +145,7 @@ class Mixer:
 
     def state(self) -> dict:
         """Arrays that :meth:`restore` makes a model of; without the counts, which only learning needs."""
-        return vars(self) | {"counts": None}
+        return vars(self) | {"counts": None, "weights": self.weights.astype(np.float32), "seen": self.seen.astype(np.float32)}
 
     @classmethod
     def restore(cls, state: dict) -> Mixer:
@@ -190,10 +193,9 @@ class Mixer:
     def log10(self, words: list[bytes], topics: np.ndarray) -> np.ndarray:
         """The log10 probability of each word, the space after it included."""
         found = np.zeros(len(words))
-        for start in range(0, len(words), 8192):
-            spelling = Spelling(words[start : start + 8192], topics[start : start + 8192], self.code)
+        for start in range(0, len(words), WORDS_MIXED):
+            part = slice(start, start + WORDS_MIXED)
+            spelling = Spelling(words[part], topics[part], self.code)
             last = self._mix(spelling, slice(None))[-1]
-            found[start : start + 8192] = np.bincount(
-                spelling.word, np.log10(np.where(spelling.bit, last, 1 - last)), min(8192, len(words) - start)
-            )
+            found[part] = np.bincount(spelling.word, np.log10(np.where(spelling.bit, last, 1 - last)), len(found[part]))
         return found
