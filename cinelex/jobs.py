@@ -15,7 +15,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -467,31 +466,18 @@ def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return learning.score_reviews(model, reviews)
 
 
-def _factor_model(spark: SparkSession, folder: str, base: str):
-    opinions, user_ids, movie_ids = learning.prepare_opinions(
-        t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder), base
-    )
-    fitted, mean = learning.fit_factors(opinions)
-    fitted.write().save(f"{base}/model")
-    model = ALSModel.load(f"{base}/model")
-    learning.rmse(model, opinions, mean).withColumn("mean_rating", F.lit(mean)).write.parquet(
-        f"{base}/metrics"
-    )
-    return model, mean, opinions, user_ids, movie_ids
+def _rating_model(spark: SparkSession, folder: str) -> learning.RatingModel:
+    model = learning.fit_ratings(t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder))
+    for row in model.metrics.collect():
+        log.info("rating model: error %s on %d held-out ratings, %s by the mean alone", row.rmse, row.n_test, row.mean_rmse)
+    return model
 
 
 def rating_matrix_factorization(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn rater and movie factors by ALS; store the model; return the factors."""
-    base = new_folder(spark, "rating_factors")
-    model, _, _, user_ids, movie_ids = _factor_model(spark, folder, base)
-    return learning.factor_table(model, user_ids, movie_ids)
+    """The offset and factors of every rater and title, learned from the ratings."""
+    return learning.factor_table(_rating_model(spark, folder))
 
 
 def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each rater's ten best-predicted titles they have not rated."""
-    base = new_folder(spark, "movie_recommendations")
-    model, mean, opinions, user_ids, movie_ids = _factor_model(spark, folder, base)
-    return learning.recommend_titles(
-        model, opinions, user_ids, movie_ids, t.movies(spark, folder), f"{base}/recommend",
-        mean=mean,
-    )
+    """Each rater's ten best-predicted titles they have never rated."""
+    return learning.recommend_titles(_rating_model(spark, folder))
