@@ -122,6 +122,19 @@ class LineField:
         return here, pairs
 
 
+def with_labels(documents: DataFrame, labels: DataFrame, per_label: int = 2000) -> DataFrame:
+    """Rows of (doc_id, text, quality) for about ``per_label`` distinct ids of each quality in ``labels`` (doc_id, quality).
+
+    The ids are drawn by a hash before they meet the documents, so that few
+    are broadcast and no text is shuffled.
+    """
+    ids = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct()
+    share = ids.groupBy("quality").agg((F.lit(float(per_label)) / F.count("*")).alias("_share"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 16) / F.lit(2.0**48)
+    drawn = ids.join(F.broadcast(share), "quality").where(place < F.col("_share")).select("doc_id", "quality")
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
 def train(labelled: DataFrame, documents_per_label: int = 500, lines_per_document: int = 100) -> LineField | None:
     """Fit the field on rows of (doc_id, text, quality); None unless both qualities (0 and 1) occur.
 

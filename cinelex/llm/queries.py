@@ -54,8 +54,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     The line labeller learns from the documents that ``labels`` calls good or bad.
     """
     rows = documents(spark, folder)
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    return quality.judge(rows, quality.train(rows.select("doc_id", "text").join(labels, "doc_id"))).drop("content_share")
+    labelled = quality.with_labels(rows, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.judge(rows, quality.train(labelled)).drop("content_share")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

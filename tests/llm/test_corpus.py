@@ -178,6 +178,16 @@ def test_line_labels_tell_boilerplate(spark):
     assert kept == {i: i < 100 for i in kept}
 
 
+def test_labels_are_drawn_before_they_meet_documents(spark):
+    docs = spark.range(1000).selectExpr("id doc_id", "concat('text ', id) text", "1 quality")
+    labels = spark.range(1000).selectExpr("id doc_id", "cast(id % 2 as int) quality", "'x' text")
+    labels = labels.union(labels).union(spark.sql("select null, 1, 'x'"))  # repeated and null ids
+    assert quality.with_labels(docs, labels).count() == 1000
+    some = quality.with_labels(docs, labels, per_label=50)
+    assert 60 < some.count() < 140 and some.columns == ["doc_id", "text", "quality"]
+    assert some.where("quality != doc_id % 2 or text != concat('text ', doc_id)").count() == 0
+
+
 def test_best_labels_match_all_sequences():
     field, draw = quality.LineField(), np.random.default_rng(3)
     field.emit, field.step = draw.normal(size=(quality.FEATURES, 2)), draw.normal(size=(2, 2))
