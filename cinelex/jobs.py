@@ -6,6 +6,10 @@ tables, merged tables, checkpoints) write them to a new folder under the
 session's shared working folder (``spark.checkpoint.dir``) and return what
 they wrote, read back where that is the point of the job.
 
+Jobs that keep a table or a stream current also take ``state``, a folder that
+stays from run to run. A run with the same ``state`` goes on from the tables and
+checkpoints there, also after a run that was stopped; without it, a run starts afresh.
+
 The analyses themselves are in :mod:`cinelex.plans`; these functions only wire
 tables to them.
 """
@@ -40,6 +44,11 @@ from cinelex.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+
+def _kept(spark: SparkSession, name: str, state: str | None) -> str:
+    return f"{state.rstrip('/')}/{name}" if state else new_folder(spark, name)
+
+
 # --- ratings ---------------------------------------------------------------
 
 def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,6 +317,14 @@ def top_words_per_aspect(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.top_words_per_aspect(_tokens(spark, folder))
 
 
+def distinctive_category_words(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.distinctive_category_words(_tokens(spark, folder))
+
+
+def review_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_phrases(_review_text(spark, folder))
+
+
 # --- landing and table maintenance -----------------------------------------
 
 def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,27 +345,29 @@ def ingest_user_lines(spark: SparkSession, folder: str) -> DataFrame:
     return fd.accepted(parsed, fd.USER_COLUMNS)
 
 
-def ingest_review_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse landed review lines and append them to a review table."""
+def ingest_review_lines(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Parse landed review lines and append each to a review table once."""
     rows = ingest.ingest_review_lines(t.feed_lines(spark, folder))
-    table = new_folder(spark, "hotel_reviews_appended")
-    versioned.append_new(spark, rows, table, "line_id")
+    versioned.append_new(spark, rows, _kept(spark, "hotel_reviews_appended", state), "line_id")
     return rows
 
 
-def upsert_movies(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_movies(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Merge landed movie lines into a movie table and commit it as a new version."""
-    merged = maintenance.apply_feed(
-        new_folder(spark, "movies"), t.movies(spark, folder),
+    return _merged_movies(spark, folder, state).select(*maintenance.MOVIE_FIELDS, "source")
+
+
+def _merged_movies(spark: SparkSession, folder: str, state: str | None) -> DataFrame:
+    return maintenance.apply_feed(
+        _kept(spark, "movies", state), t.movies(spark, folder),
         ingest.ingest_movie_lines(t.feed_lines(spark, folder)), "movie_id", maintenance.MOVIE_FIELDS,
     )
-    return merged.select(*maintenance.MOVIE_FIELDS, "source")
 
 
-def upsert_raters(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_raters(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Merge landed user lines into a rater table and commit it as a new version."""
     merged = maintenance.apply_feed(
-        new_folder(spark, "raters"), t.raters(spark, folder),
+        _kept(spark, "raters", state), t.raters(spark, folder),
         ingest.ingest_user_lines(t.feed_lines(spark, folder)), "user_id", maintenance.RATER_FIELDS,
     )
     return merged.select(*maintenance.RATER_FIELDS, "source")
@@ -359,14 +378,14 @@ APPENDED_SCHEMA = (
 )
 
 
-def append_rating_batch(spark: SparkSession, folder: str) -> DataFrame:
+def append_rating_batch(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Append the landed rating file to the ratings as shard 3, each line exactly once.
 
     The appended rows keep their feed ``line_id``; a rerun or a restart only
     adds lines the shard does not hold yet. Malformed lines are quarantined
     the same way.
     """
-    shard = new_folder(spark, "ratings_shard3")
+    shard = _kept(spark, "ratings_shard3", state)
     parsed = ingest.rating_lines(t.feed_lines(spark, folder))
     versioned.append_new(spark, fd.accepted(parsed, fd.RATING_COLUMNS), shard, "line_id")
     versioned.append_new(spark, fd.quarantined(parsed), f"{shard}_quarantine", "line_id")
@@ -374,6 +393,20 @@ def append_rating_batch(spark: SparkSession, folder: str) -> DataFrame:
     return t.ratings(spark, folder).select(*ingest.APPENDED_RATING_COLUMNS).unionByName(appended)
 
 
+def refresh_from_feed(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Bring the movie, rater and rating tables up to date with the landed files; returns each title's change.
+
+    Malformed rating and user lines go to quarantine tables. Landed ratings are
+    stored as a shard of their own beside the given ones.
+    """
+    movies = _merged_movies(spark, folder, state)
+    upsert_raters(spark, folder, state)
+    users = fd.quarantined(ingest.user_lines(t.feed_lines(spark, folder)))
+    versioned.append_new(spark, users, _kept(spark, "raters_quarantine", state), "line_id")
+    rated = append_rating_batch(spark, folder, state)
+    return maintenance.summary_changes(t.ratings(spark, folder), t.movies(spark, folder), rated, movies)
+
+
 def quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every rating row: failing rows with reasons to a quarantine table, the rest to a clean one."""
     checked = maintenance.rating_checks(
@@ -410,7 +443,7 @@ def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------
 # Each job streams the table's files to the end (available-now trigger) with a
-# checkpoint and a published changelog under a new shared folder, then returns
+# checkpoint and a published changelog beside it, then returns
 # the published result.
 
 
@@ -418,24 +451,23 @@ def _stream(spark: SparkSession, folder: str, name: str):
     return streams.stream_table(spark, t.table_glob(folder, name), t.SCHEMAS[name])
 
 
-def streaming_movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
-    base = new_folder(spark, "streaming_movie_rating_summary")
+def streaming_movie_rating_summary(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    base = _kept(spark, "streaming_movie_rating_summary", state)
     movies = t.movies(spark, folder)
-    titles = streams.title_snapshot(movies, f"{base}/titles")
-    totals = streams.movie_rating_totals(_stream(spark, folder, "ratings"), movies, titles)
+    totals = streams.movie_rating_totals(_stream(spark, folder, "ratings"))
     streams.start(totals, f"{base}/checkpoint", f"{base}/table").awaitTermination()
-    return streams.summary_from_totals(streams.current_rows(spark, f"{base}/table", "title"))
+    return streams.summary_from_totals(streams.current_rows(spark, f"{base}/table", "movie_id"), movies)
 
 
-def streaming_hourly_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
-    base = new_folder(spark, "streaming_hourly_rating_counts")
+def streaming_hourly_rating_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    base = _kept(spark, "streaming_hourly_rating_counts", state)
     totals = streams.hourly_rating_totals(_stream(spark, folder, "ratings"))
     streams.start(totals, f"{base}/checkpoint", f"{base}/table").awaitTermination()
     return streams.hourly_from_totals(streams.current_rows(spark, f"{base}/table", "window_start"))
 
 
-def streaming_review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    base = new_folder(spark, "streaming_review_word_counts")
+def streaming_review_word_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    base = _kept(spark, "streaming_review_word_counts", state)
     counts = streams.review_word_counts(
         _stream(spark, folder, "hotel_reviews"), t.stopwords(spark, folder)
     )
@@ -443,8 +475,8 @@ def streaming_review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return streams.current_rows(spark, f"{base}/table", "word")
 
 
-def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    base = new_folder(spark, "streaming_feed_ingest")
+def streaming_feed_ingest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    base = _kept(spark, "streaming_feed_ingest", state)
     lines = streams.landed_rating_lines(_stream(spark, folder, "feed_lines"))
     writer = streams.feed_ingest_writer(f"{base}/ratings_shard3", f"{base}/quarantine")
     streams.start(lines, f"{base}/checkpoint", mode="append", writer=writer).awaitTermination()

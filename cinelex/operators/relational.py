@@ -15,6 +15,8 @@ from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelex.workspace import new_folder
+
 
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -40,10 +42,10 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str = "line_n
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so the join falls back to a shuffle join.
+    The check is a plain count, of which each task sends one row. A larger table
+    is returned unmarked, so the join falls back to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -66,6 +68,7 @@ def lookup_join(
     hot_key_rows: int = HOT_KEY_ROWS,
     buckets: int = SALT_BUCKETS,
     bound: DataFrame | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large fact table to a lookup holding at most one row per ``key``.
 
@@ -76,24 +79,35 @@ def lookup_join(
     carry at least ``hot_key_rows`` fact rows salted: their fact rows are spread
     over ``buckets`` salt values and their lookup row is copied once per salt,
     so a key holding a third of the fact table still splits across many tasks.
-    The hot-key list is bounded by (fact rows / hot_key_rows) and is itself
-    broadcast only after a size check.
+    The hot keys are those of ``counted``, the raw table that ``fact`` was
+    derived from, or of ``fact`` itself.
     """
-    counted = lookup if bound is None else bound
-    if counted.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if (lookup if bound is None else bound).count() <= max_broadcast_rows:
         return fact.join(F.broadcast(lookup), key, how)
-    return salted_join(fact, lookup, key, how, hot_key_rows, buckets)
+    hot = hot_keys(fact if counted is None else counted, key, hot_key_rows)
+    return salted_join(fact, lookup, key, how, hot, buckets)
+
+
+def hot_keys(fact: DataFrame, key: str, at_least: int) -> DataFrame:
+    """The keys with ``at_least`` so many rows, with a true ``_hot``.
+
+    They are counted once and stored, so that both sides of a join read the
+    short list instead of counting again. Its length is bounded by (fact rows /
+    ``at_least``), and it is broadcast only after a size check.
+    """
+    path = new_folder(fact.sparkSession, "hot-keys")
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
+    found = counts.where(F.col("_n") >= at_least).select(key, F.lit(True).alias("_hot"))
+    found.write.parquet(path)
+    return bounded_broadcast(fact.sparkSession.read.schema(found.schema).parquet(path), LOOKUP_BROADCAST_ROWS)
 
 
 def salted_join(fact: DataFrame, lookup: DataFrame, key: str, how: str,
-                hot_key_rows: int, buckets: int) -> DataFrame:
-    """Shuffle join that spreads each hot key of ``fact`` over ``buckets`` salts."""
-    counts = fact.groupBy(key).agg(F.count("*").alias("_n"))
-    hot = counts.where(F.col("_n") >= hot_key_rows).select(key, F.lit(True).alias("_hot"))
-    hot = bounded_broadcast(hot, LOOKUP_BROADCAST_ROWS)
+                hot: DataFrame, buckets: int) -> DataFrame:
+    """Shuffle join that spreads each key in ``hot``, and null keys, over ``buckets`` salts."""
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
     ).drop("_hot")
     copies = F.when(
         F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
@@ -134,19 +148,6 @@ def rating_totals(df: DataFrame, keys: str | Sequence[str], value: str = "rating
     )
 
 
-def mean_and_count(
-    df: DataFrame,
-    keys: str | Sequence[str],
-    value: str = "rating",
-    mean_name: str = "avg_rating",
-    count_name: str = "n_ratings",
-) -> DataFrame:
-    """Grouped mean and count of non-null values."""
-    return df.groupBy(*_names(keys)).agg(
-        F.avg(value).alias(mean_name), F.count(value).alias(count_name)
-    )
-
-
 def count_by_key(df: DataFrame, keys: str | Sequence[str], counted: str | None = None,
                  name: str = "count") -> DataFrame:
     """Rows per key (null keys form one group); with ``counted``, only rows where it is not null."""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelex.operators.relational import latest_per_key, lookup_join
+from cinelex.plans.ingest import APPEND_RATING_BATCH_SQL
+from cinelex.plans.ratings import MOVIE_RATING_SUMMARY_SQL, movie_rating_summary
 from cinelex.sources import versioned
 
 MOVIE_FIELDS = ["movie_id", "title", "genres"]
@@ -140,8 +142,8 @@ def rating_checks(ratings: DataFrame, movies: DataFrame, raters: DataFrame) -> D
         F.when(F.col("_user_known").isNull(), F.lit("unknown_user")),
     ]
     joined = lookup_join(
-        lookup_join(ratings, known_movies, "movie_id", "left", bound=movies),
-        known_users, "user_id", "left", bound=raters,
+        lookup_join(ratings, known_movies, "movie_id", "left", bound=movies, counted=ratings),
+        known_users, "user_id", "left", bound=raters, counted=ratings,
     )
     return joined.select(
         "shard", "line_no", "user_id", "movie_id", "rating", "ts",
@@ -191,3 +193,26 @@ SELECT shard, line_no, 'unknown_movie' FROM r WHERE NOT movie_known
 UNION ALL
 SELECT shard, line_no, 'unknown_user' FROM r WHERE NOT user_known
 """
+
+
+def summary_changes(ratings: DataFrame, movies: DataFrame, new_ratings: DataFrame, new_movies: DataFrame) -> DataFrame:
+    """Per title found before or after a refresh: its number of ratings (0 if absent) and mean, before and after."""
+
+    def summary(rows: DataFrame, titles: DataFrame, when: str) -> DataFrame:
+        return movie_rating_summary(rows, titles).select(
+            "title", F.col("n_ratings").alias(f"n_{when}"), F.col("avg_rating").alias(f"avg_{when}")
+        )
+
+    both = summary(ratings, movies, "before").join(summary(new_ratings, new_movies, "after"), "title", "full")
+    return both.fillna(0, ["n_before", "n_after"]).select("title", "n_before", "n_after", "avg_before", "avg_after")
+
+
+REFRESH_FROM_FEED_SQL = f"""
+WITH b AS ({MOVIE_RATING_SUMMARY_SQL}),
+a AS (
+  SELECT title, count(*) AS n, avg(rating) AS mean
+  FROM ({APPEND_RATING_BATCH_SQL}) JOIN ({UPSERT_MOVIES_SQL}) USING (movie_id) WHERE rating IS NOT NULL GROUP BY title
+)
+SELECT title, coalesce(n_ratings, 0) AS n_before, coalesce(n, 0) AS n_after, avg_rating AS avg_before, mean AS avg_after
+FROM b FULL JOIN a USING (title)
+"""

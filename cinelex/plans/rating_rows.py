@@ -23,7 +23,7 @@ ONE_DAY = 86_400
 def rated_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating row (null ratings kept) with its movie's current title; unknown movies dropped."""
     titles = current_movies(movies, ["title"])
-    return lookup_join(ratings, titles, "movie_id", bound=movies).select(*RATING_ROW_COLUMNS, "title")
+    return lookup_join(ratings, titles, "movie_id", bound=movies, counted=ratings).select(*RATING_ROW_COLUMNS, "title")
 
 
 RATED_WITH_TITLES_SQL = f"""
@@ -36,8 +36,8 @@ def star_joined_ratings(ratings: DataFrame, movies: DataFrame, raters: DataFrame
     """Rating rows with title, gender and age; a row needs both its movie and its rater."""
     titles = current_movies(movies, ["title"])
     people = current_raters(raters, ["gender", "age"])
-    with_titles = lookup_join(ratings, titles, "movie_id", bound=movies)
-    return lookup_join(with_titles, people, "user_id", bound=raters).select(
+    with_titles = lookup_join(ratings, titles, "movie_id", bound=movies, counted=ratings)
+    return lookup_join(with_titles, people, "user_id", bound=raters, counted=ratings).select(
         *RATING_ROW_COLUMNS, "title", "gender", "age"
     )
 

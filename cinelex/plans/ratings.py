@@ -231,7 +231,7 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, title, avg_rating, n_ratings FROM (
 def rated_by_known_raters(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     """Non-null ratings joined to their rater's current row (``gender``, ``age``)."""
     people = current_raters(raters, ["gender", "age"])
-    return lookup_join(counted_ratings(ratings), people, "user_id", bound=raters)
+    return lookup_join(counted_ratings(ratings), people, "user_id", bound=raters, counted=ratings)
 
 
 def segment_totals(rated: DataFrame, segment: Column, labels: list[str], names: list[str],

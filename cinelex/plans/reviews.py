@@ -416,3 +416,91 @@ SELECT aspect, sentiment, CAST(rank AS INTEGER) AS rank, word, count FROM (
   )
 ) WHERE rank <= 5
 """
+
+
+# ---------------------------------------------------------------------------
+# Words that belong together, and words that belong to a category
+# ---------------------------------------------------------------------------
+
+PHRASE_MIN_COUNT = 100
+
+
+def distinctive_category_words(tokens: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per category (null is a group), the ``k`` words most tied to it, with a likelihood-ratio score.
+
+    A word's tokens in the category are held against the number expected if
+    all categories used it alike. Words at or below that number are left out,
+    so words that are frequent everywhere don't appear. Ties go by word.
+    """
+    counts = count_by_key(tokens, ["category", "word"])
+    words = counts.groupBy("word").agg(F.sum("count").alias("_word"))
+    sizes = counts.groupBy(F.col("category").alias("_name")).agg(F.sum("count").alias("_size"))
+    joined = (
+        counts.join(words, "word")
+        .join(sizes, F.col("category").eqNullSafe(F.col("_name")))
+        .withColumn("_all", sizes.select(F.sum("_size")).scalar())
+    )
+    wide = "decimal(19,0)"  # products of two counts may not fit 64 bits
+    above = F.col("count").cast(wide) * F.col("_all").cast(wide) > F.col("_word").cast(wide) * F.col("_size").cast(wide)
+    here, elsewhere = F.col("count"), F.col("_word") - F.col("count")
+    expected = F.col("_word").cast("double") * F.col("_size") / F.col("_all")
+    rest = F.when(elsewhere > 0, elsewhere * F.ln(elsewhere / (F.col("_word") - expected))).otherwise(0.0)
+    scored = joined.where(above).withColumn("score", 2 * (here * F.ln(here / expected) + rest))
+    ranked = top_k_per_group(scored, "category", [F.desc("score"), F.asc("word")], k)
+    return ranked.select("category", "rank", "word", "count", "score")
+
+
+DISTINCTIVE_CATEGORY_WORDS_SQL = f"""
+WITH c AS (SELECT category, word, count(*) AS a FROM ({REVIEW_TOKENS_SQL}) GROUP BY ALL),
+t AS (
+  SELECT *, sum(a) OVER (PARTITION BY word) AS w, sum(a) OVER (PARTITION BY category) AS s, sum(a) OVER () AS n FROM c
+),
+e AS (SELECT category, word, a, w - a AS b, w, CAST(w AS DOUBLE) * s / n AS e FROM t WHERE a * n > w * s),
+r AS (
+  SELECT category, word, a AS count,
+         2 * (a * ln(a / e) + CASE WHEN b > 0 THEN b * ln(b / (w - e)) ELSE 0 END) AS score FROM e
+)
+SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, count, score
+FROM r QUALIFY rank <= {TOP_K}
+"""
+
+
+def review_phrases(reviews: DataFrame, min_count: int = PHRASE_MIN_COUNT) -> DataFrame:
+    """Pairs of neighbouring words found at least ``min_count`` times, and their lift over chance.
+
+    Pairs are counted before stop words are removed. The lift is the pair's
+    count over the one expected if first and second words met at random.
+    """
+    words, rest = F.col("words"), F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = review_words(reviews).select(
+        F.explode(F.arrays_zip(F.slice(words, 1, rest).alias("first"), F.slice(words, 2, rest).alias("second"))).alias("pair")
+    )
+    counts = (
+        pairs.select(F.col("pair.first").alias("first_word"), F.col("pair.second").alias("second_word"))
+        .groupBy("first_word", "second_word").agg(F.count("*").alias("n_pair"))
+    )
+    firsts = counts.groupBy("first_word").agg(F.sum("n_pair").alias("_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("n_pair").alias("_second"))
+    lift = F.col("n_pair").cast("double") * firsts.select(F.sum("_first")).scalar() / (F.col("_first").cast("double") * F.col("_second"))
+    return (
+        counts.where(F.col("n_pair") >= min_count)
+        .join(firsts, "first_word").join(seconds, "second_word")
+        .select("first_word", "second_word", "n_pair", lift.alias("lift"))
+    )
+
+
+REVIEW_PHRASES_SQL = f"""
+WITH w AS (
+  SELECT regexp_extract_all(lower(review), '[a-zA-ZÀ-ỹ]+') AS w FROM hotel_reviews WHERE review <> ''
+), p AS (
+  SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM w WHERE len(w) > 1
+), c AS (
+  SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS n_pair FROM p GROUP BY ALL
+), t AS (
+  SELECT *, sum(n_pair) OVER (PARTITION BY first_word) AS f, sum(n_pair) OVER (PARTITION BY second_word) AS s,
+         sum(n_pair) OVER () AS n FROM c
+)
+SELECT first_word, second_word, n_pair, CAST(n_pair AS DOUBLE) * n / (CAST(f AS DOUBLE) * s) AS lift
+FROM t WHERE n_pair >= {PHRASE_MIN_COUNT}
+"""
