@@ -4,6 +4,9 @@ The network reads a word's bytes in both directions and labels every position.
 A document's probabilities are pooled over all positions of all its words. The
 network starts anew at each word, so a word is labelled once for all places
 where it occurs in a batch of documents, and no text is cut short.
+
+It also learns words of random letters, as one more label that is never
+predicted. Gibberish and text in other languages lose their score to it.
 """
 
 from __future__ import annotations
@@ -137,6 +140,13 @@ def fit(words: list[bytes], truth: np.ndarray, labels: list[str], rounds: int =
     return network
 
 
+def random_words(like: list[bytes], seed: int = 7) -> list[bytes]:
+    """As many words of the same lengths, half of them of any letter bytes and half of a to z only."""
+    draw = np.random.default_rng(seed)
+    letters = np.array([b for b in range(256) if LETTERS[b] != 32 and not 65 <= b <= 90], np.uint8)
+    return [draw.choice(letters if i % 2 else letters[letters < 128], len(w)).tobytes() for i, w in enumerate(like)]
+
+
 def train(labelled: DataFrame, documents_per_label: int = 300, words_per_document: int = 200) -> ByteNetwork | None:
     """Fit the network on rows of (doc_id, text, lang); None if no row has a language and a letter.
 
@@ -168,14 +178,17 @@ def train(labelled: DataFrame, documents_per_label: int = 300, words_per_documen
         own = [w for w, lang in pairs if lang == label]
         words += (own * (most // len(own) + 1))[:most]
         truth += [k] * most
-    return fit(words, np.array(truth), labels)
+    words += random_words(words[:: len(labels)])
+    truth += [len(labels)] * most
+    return fit(words, np.array(truth), [*labels, UNKNOWN])
 
 
 def predict(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """(doc_id, lang_pred, score) of every row; ``und`` with score 0 for texts that are null or have no letter.
 
     The score is the winning language's share of the pooled probability: the
-    geometric mean over positions, made to sum to one over the languages.
+    geometric mean over positions, made to sum to one over the languages and
+    the random words.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
@@ -206,7 +219,7 @@ def predict(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:
                     times = np.fromiter(count.values(), np.float64, len(count))
                     length = sum(len(w) * n for w, n in count.items())
                     pooled = np.exp(log_softmax(times @ table[at] / length))
-                    best = int(pooled.argmax())
+                    best = int(pooled[:-1].argmax())
                     names.append(network.labels[best])
                     scores.append(float(pooled[best]))
             yield {"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64())}
@@ -214,11 +227,25 @@ def predict(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), rows, f"doc_id {kind}, lang_pred string, score double")
 
 
+def least_score(labelled: DataFrame, network: ByteNetwork | None, documents_per_label: int = 300) -> float:
+    """The score that tells text in a learned language, from labelled rows that the network has not learned from.
+
+    It is half of what 99 in 100 of these rows reach, so that clean documents
+    stay even if they score well below them. Without such rows it is 0.
+    """
+    known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    scores = predict(labelled_sample(known, "lang", documents_per_label), network).where(F.col("lang_pred") != UNKNOWN)
+    return (scores.agg(F.percentile("score", F.lit(0.01))).first()[0] or 0.0) / 2
+
+
 def keep_known(documents: DataFrame, network: ByteNetwork | None, least_score: float = 0.0) -> DataFrame:
     """``documents`` without rows whose language is ``und`` or scores under ``least_score``; columns unchanged.
 
     Rows are kept by id, so rows that share an id stay if one of them is kept.
+    Without a network no language can be told, and every row with a letter stays.
     """
+    if network is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     kept = predict(documents, network).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
     rows = documents.select(F.struct("*").alias("_row"))
     return rows.join(kept.select(F.col("doc_id").alias("_id")), F.col("_row.doc_id").eqNullSafe(F.col("_id")), "left_semi").select("_row.*")

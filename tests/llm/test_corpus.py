@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cinelex.llm import (
     code_search, components, context_mixing, hamming_index, language_id, license_scan, line_dedup, mixing, packing,
     quality, running_totals, scoring, simhash, span_dedup,
@@ -233,6 +234,20 @@ def test_language_network(spark):
     assert [got[i].lang_pred for i in (90, 91, 92)] == ["und"] * 3
 
 
+def test_language_stage_drops_gibberish_and_keeps_text(spark):
+    # all texts are made up for the test; the gibberish has no label, or a wrong one
+    vocabularies = {"x": "kat mus hond vis boom huis water groen", "y": "gato raton perro pez arbol casa verde agua"}
+    text = lambda i, words: " ".join(random.Random(i).choices(words.split(), k=30))
+    rows = [(i, text(i, vocabularies["xy"[i % 2]]), "xy"[i % 2]) for i in range(200)]
+    noise = lambda i: " ".join("".join(random.Random(f"{i} {k}").choices("abcdefghijklmnopqrstuvwxyz", k=6)) for k in range(30))
+    odd = [(1000 + i, noise(i), None) for i in range(20)] + [(2000, "съешь ещё этих мягких булок", None), (2001, "12 !", None), (2002, None, None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == list(range(200))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()}
+    assert kept == {r[0] for r in rows + odd} - {2001, 2002}
+
+
 def test_network_gradient():
     network = language_id.ByteNetwork(["a", "b"], hidden=3)
     network.weights = {k: v.astype(float) for k, v in network.weights.items()}
