@@ -2,8 +2,9 @@
 
 Every run of consecutive sentences is hashed and joined globally. The run's
 first place, by document id and position, stays; sentences that any other place
-covers are removed. Long sentences are cut into parts first, after words that
-their own hash picks, so that equal passages are cut alike wherever they start.
+covers are removed. Long sentences are cut into parts first, by winnowing: after
+the word with the smallest hash in each window of a few words. Equal passages are
+so cut alike wherever they start, and no passage is long enough to escape a cut.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from cinelex.llm.common import join_counted, map_batches, stored
 #: A sentence ends at a line's end, or after . ! or ? (and closing marks) before white space.
 ENDS = re.compile(rb"[.!?][\"')\]]*(?=[ \t\x0b\x0c\r])|\n")
 WORD = re.compile(rb"[^ \t\n\x0b\x0c\r]+")
-#: Sentences of more words are cut after one word in CUT_ONE_IN.
-LONG, CUT_ONE_IN = 16, 8
+#: Sentences of more than LONG words are cut at least once in any WINDOW words. With
+#: these figures every repeated passage of over 50 words holds a run that is cut alike.
+LONG, WINDOW = 16, 9
 
 
 def sentences(text: bytes) -> Iterator[tuple[int, int]]:
@@ -31,10 +33,13 @@ def sentences(text: bytes) -> Iterator[tuple[int, int]]:
     start = 0
     for end in [*(found.end() for found in ENDS.finditer(text)), len(text)]:
         if end - start > 2 * LONG and len(text[start:end].split()) > LONG:
-            for word in WORD.finditer(text, start, end):
-                if zlib.crc32(word[0].lower()) % CUT_ONE_IN == 0 and word.end() < end:
-                    yield start, word.end()
-                    start = word.end()
+            words = [(zlib.crc32(word[0].lower()), word.end()) for word in WORD.finditer(text, start, end)]
+            hashes = np.array([value for value, _ in words])
+            least = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW).argmin(1)
+            for i in np.unique(least + np.arange(len(least))).tolist():
+                if i < len(words) - 1:
+                    yield start, words[i][1]
+                    start = words[i][1]
         if start < end or not text:
             yield start, end
         start = end

@@ -151,6 +151,16 @@ def test_repeated_passages(spark):
     assert got[None].text.strip() == "" and (got[4].text, got[4].n_removed) == ("", 0)
 
 
+def test_any_passage_of_51_words_shares_a_run():
+    draw = random.Random(11)
+    invent = lambda n, ends: " ".join(f"w{draw.randrange(5000)}" + "." * (draw.random() < ends) for _ in range(n))
+    for i in range(3000):
+        ends = (0, 0.03, 0.1)[i % 3]
+        passage = invent(51, ends)
+        first, second = (f"{invent(30, ends)} {passage} {invent(30, ends)}".encode() for _ in range(2))
+        assert set(span_dedup.runs(first, 2, 16)[1]) & set(span_dedup.runs(second, 2, 16)[1]), passage
+
+
 def test_licence_notices(spark):
     rows = [
         (1, "Released under the MIT License. See the Apache-License!"), (2, "GNU Lesser General Public License v3.0"),
