@@ -1,6 +1,7 @@
-"""Exact nearest neighbours among binary codes by incremental multi-index hashing.
+"""Exact nearest neighbours among vectors by cosine, and among binary codes.
 
-A code is cut into segments. If two codes differ in few bits, some segment
+Vectors are compared block by block with matrix products, so none is missed.
+Codes are searched by incremental multi-index hashing. A code is cut into segments. If two codes differ in few bits, some segment
 differs in very few, so neighbours are looked up by segment value, at growing
 radii. After radius r in each of m segments, every code within m * (r + 1) - 1
 bits has been met; a query is done once its k-th neighbour lies within that.
@@ -12,12 +13,15 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cinelex.llm.common import map_batches, stored
 
 #: Distinct codes in one block of the index, and queries that look them up together.
 BLOCK_CODES, QUERIES_AT_ONCE = 1 << 15, 1 << 9
+#: Numbers in one block of vectors; rows of it that are compared with a block of queries at once.
+BLOCK_NUMBERS, ROWS_AT_ONCE = 1 << 21, 1 << 8
 
 
 class SegmentIndex:
@@ -74,6 +78,68 @@ class SegmentIndex:
         return tuple(np.concatenate(c) for c in zip(*results))
 
 
+def unit_rows(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors as rows of length one, shorter ones filled up with zeros; what is not a number counts as zero."""
+    lists = vectors.combine_chunks()
+    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    rows = np.zeros((len(sizes), width))
+    rows[np.arange(width) < sizes[:, None]] = np.nan_to_num(lists.flatten().to_numpy(zero_copy_only=False).astype(float), posinf=0, neginf=0)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
+
+
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` nearest rows of ``vectors`` for each row of ``queries``: query_id, rank, vec_id, distance.
+
+    Both tables have vec_id and embedding. Distance is one less the cosine, to
+    nine decimals; ties go to the smaller id, and a row is not its own
+    neighbour. Rows without an id or with a null or empty vector are left out.
+    Rows that repeat an id and vector count once.
+
+    The result is exact: each query meets every vector. Both tables are dealt
+    into blocks, and each pair of blocks hands on ``k`` rows a query.
+    """
+    kind = vectors.schema["vec_id"].dataType.simpleString()
+
+    def blocks(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+        whole = rows.where("vec_id is not null and size(embedding) > 0").select("vec_id", "embedding").distinct()
+        kept = stored(whole.withColumn("row", F.xxhash64("vec_id", "embedding")), name)
+        return kept, (kept.agg(F.sum(F.size("embedding"))).first()[0] or 0) // BLOCK_NUMBERS + 1
+
+    (held, n_held), (asked, n_asked) = blocks(vectors, "vectors"), blocks(queries, "query-vectors")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    left = held.withColumn("block", F.pmod("row", F.lit(n_held))).withColumn("part", every(n_asked))
+    right = asked.withColumn("part", F.pmod("row", F.lit(n_asked))).withColumn("block", every(n_held))
+
+    def search(some: pa.Table, ask: pa.Table) -> pa.Table:
+        some = some.sort_by("vec_id")
+        owner, near, apart = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        if some.num_rows and ask.num_rows:
+            width = max(pc.max(pc.list_value_length(t["embedding"])).as_py() for t in (some, ask))
+            rows, wanted = unit_rows(some["embedding"], width), unit_rows(ask["embedding"], width)
+            own = pc.index_in(ask["vec_id"], some["vec_id"].combine_chunks()).to_pylist()
+            ends = pc.value_counts(some["vec_id"]).field("counts").to_numpy()
+            same = dict(zip((np.cumsum(ends) - ends).tolist(), ends.tolist()))
+            for start in range(0, len(wanted), ROWS_AT_ONCE):
+                for i, distance in enumerate(np.round(1 - wanted[start : start + ROWS_AT_ONCE] @ rows.T, 9), start):
+                    if own[i] is not None:
+                        distance[own[i] : own[i] + same[own[i]]] = np.inf
+                    limit = np.partition(distance, k - 1)[k - 1] if len(distance) > k else np.inf
+                    close = np.flatnonzero((distance <= limit) & (distance < np.inf))
+                    close = close[np.argsort(distance[close], kind="stable")[:k]]
+                    owner.append(np.full(len(close), i))
+                    near.append(close)
+                    apart.append(distance[close])
+        owner, near = pa.array(np.concatenate(owner)), pa.array(np.concatenate(near))
+        return pa.table({
+            "query_id": ask["vec_id"].take(owner), "row": ask["row"].take(owner), "vec_id": some["vec_id"].take(near), "_d": np.concatenate(apart),
+        })
+
+    found = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(search, f"query_id {kind}, row bigint, vec_id {kind}, _d double")
+    best = _smallest(stored(found, "near-vectors"), ["query_id", "row"], k)
+    order = Window.partitionBy("query_id", "row").orderBy("_d", "vec_id")
+    return best.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", F.col("_d").alias("distance"))
+
+
 def sign_codes(vectors: DataFrame) -> DataFrame:
     """(vec_id, code): 64 bits, each the sign of the sum of every 64th number; null or empty vectors have none."""
     kind = vectors.schema["vec_id"].dataType.simpleString()

@@ -71,6 +71,6 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth vector: its ten nearest among all, by the bits of their sign codes."""
-    codes = code_search.stored(code_search.sign_codes(spark.read.parquet(f"{folder}/embeddings.parquet")), "sign-codes")
-    return code_search.nearest_codes(codes, codes.where("vec_id % 50 = 0"))
+    """For every fiftieth vector: its ten nearest among all, by cosine."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return code_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))

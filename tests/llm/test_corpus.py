@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cinelex.llm import (
     code_search, components, context_mixing, hamming_index, language_id, license_scan, line_dedup, mixing, packing,
-    quality, running_totals, scoring, simhash, span_dedup,
+    quality, queries, running_totals, scoring, simhash, span_dedup,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines int, copies string"
@@ -304,3 +304,18 @@ def test_nearest_codes_are_exact(spark):
         got[r.query_id].append((r.distance, r.vec_id))
     want = {i: sorted(((c ^ q) & (2**64 - 1)).bit_count() * 10**6 + j for j, c in rows if j != i)[:5] for i, q in rows if i % 20 == 0}
     assert {q: [d * 10**6 + v for d, v in near] for q, near in got.items()} == want
+
+
+def test_nearest_vectors_match_brute_force(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(code_search, "BLOCK_NUMBERS", 4000)  # several blocks
+    vectors = np.random.default_rng(6).normal(size=(300, 70))
+    vectors[200:230] = vectors[50]  # exact copies: ties go to the smaller id
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + [rows[7], (1000, None), (1001, []), (None, rows[0][1])], "vec_id long, embedding array<double>")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = defaultdict(list)
+    for r in queries.nearest_vectors(spark, str(tmp_path)).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    apart = np.round(1 - unit @ unit.T, 9)
+    assert got == {q: sorted((i for i in range(300) if i != q), key=lambda i: (apart[q, i], i))[:10] for q in range(0, 300, 50)}
