@@ -7,7 +7,6 @@ one is suppressed, so "GNU Lesser General Public License" is not also the GPL.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,9 +22,6 @@ NORMAL = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >
 #: Phrases that always count, whatever else a text says.
 PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public license": "gpl"}
 
-#: Each signature holds one of these, so a text without any has no notice.
-HINTS = re.compile(rb"licen|copyright|copying|domain|gpl|cc0|cc by|rail|spdx|apache|redistribut|permission|reserved|confidential|bsd|mpl|asl|gfdl|subject to|interaction|invariant|accompanying|warranty|org |com |net |creative commons|huggingface")
-
 
 class Notice(NamedTuple):
     """A detection: words ``start`` to ``end`` (exclusive) of the text."""
@@ -90,9 +86,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 words = words_of(text.as_py())
                 padded = b" " + b" ".join(words) + b" "
-                hinted = HINTS.search(padded)
-                places = sorted(phrase_places(padded)) if hinted else []
-                found = notices(padded, signatures) if hinted else []
+                places = sorted(phrase_places(padded))
+                found = notices(padded, signatures)
                 base = {label for _, label in places}
                 missed = 0.4 if places else 1.0
                 for n in found:

@@ -165,11 +165,13 @@ def test_licence_notices(spark):
     rows = [
         (1, "Released under the MIT License. See the Apache-License!"), (2, "GNU Lesser General Public License v3.0"),
         (3, "SPDX-License-Identifier: BSD-3-Clause"), (4, "a summit license"), (5, None), (6, "Licensed under CC BY-NC 4.0."),
+        (7, "See https://joinup.ec.europa.eu/page/eupl for details."),
     ]
     got = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (got[1].n_words, got[1].n_base, got[1].first_word, got[1].last_word, got[1].base_labels) == (9, 2, 3, 7, "apache,mit")
     assert (got[2].base_labels, got[2].labels) == ("gpl", "gpl,lgpl")
     assert [got[i].labels for i in (3, 4, 5, 6)] == ["bsd", "", "", "cc-by-nc"]
+    assert got[7].labels == "eupl"
     assert got[4].score == 0 and got[5].n_words == 0 and got[5].first_word is None
 
 
