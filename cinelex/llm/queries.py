@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinelex.llm import code_search, language_id, license_scan, line_dedup, mixing, packing, quality, scoring, simhash, span_dedup
+from cinelex.llm import (
+    code_search,
+    filter_audit,
+    language_id,
+    license_scan,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    scoring,
+    simhash,
+    span_dedup,
+    token_files,
+)
 from cinelex.llm.common import in_held_out
+from cinelex.workspace import new_folder
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +90,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth vector: its ten nearest among all, by cosine."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return code_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its place and the checksum of its ids, read back from the corpus stored as token ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = token_files.write_corpus(documents(spark, folder), new_folder(spark, "token-ids"), vocabulary, end=2)
+    ids = token_files.read_corpus(files)
+    return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, order of five text filters and step: what the step removes, alone and after the others."""
+    return filter_audit.audit_texts(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
