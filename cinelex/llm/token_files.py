@@ -36,6 +36,8 @@ MARK = int.from_bytes(b"idplanes", "little")
 BLOCK, AT_ONCE = 1 << 16, 1 << 20
 #: Texts whose words are looked up together, unless they are long.
 TEXTS = 256
+#: Text in one file, on average: some 10 million ids.
+FILE_BYTES = 1 << 25
 #: Words whose ids a task remembers before it starts anew.
 REMEMBERED = 1 << 19
 SPACE = re.compile(rb"[ \t\n\x0b\x0c\r]")
@@ -83,14 +85,13 @@ class WordEncoder:
         """Look up words of letters many at a time, without the marks that end a clause; the rest one by one."""
         if len(self.known) + len(words) > REMEMBERED:
             self.known, self.pieces = {}, {}
-        heads, rest = [], []
-        for word in words.difference(self.known):
-            head = word.rstrip(b".,;:!?")
-            name = head.decode()
-            if name.isascii() and name.isalpha():
-                heads.append((word, name.lower(), word[len(head) :].decode()))
-            elif unicodedata.normalize("NFC", name.lower()).isalpha():
-                heads.append((word, name, word[len(head) :].decode()))
+        new, heads, rest = list(words.difference(self.known)), [], []
+        for word, text in zip(new, b"\n".join(new).decode().split("\n")):
+            head = text.rstrip(".,;:!?")
+            if head.isascii() and head.isalpha():
+                heads.append((word, head.lower(), text[len(head) :]))
+            elif unicodedata.normalize("NFC", head.lower()).isalpha():
+                heads.append((word, head, text[len(head) :]))
             else:
                 rest.append(word)
         self._letters(list({head for _, head, _ in heads}.difference(self.pieces)))
@@ -225,7 +226,8 @@ def write_corpus(documents: DataFrame, folder: str, tokenizer: str, end: int, pl
         yield {"part": [TaskContext.get().partitionId()], "file": [path], "n_documents": [n_documents], "n_tokens": [n_tokens]}
 
     order = ["doc_id", F.xxhash64("text")]
-    ordered = documents.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ordered = documents.select("doc_id", "text").repartitionByRange(size // FILE_BYTES + 1, *order).sortWithinPartitions(*order)
     files = stored(map_batches(ordered, rows, "part int, file string, n_documents bigint, n_tokens bigint"), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
     return files.select("file", "n_documents", "n_tokens", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
