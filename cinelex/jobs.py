@@ -17,6 +17,7 @@ tables to them.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ from cinelex.plans import (
     ratings,
     reports,
     reviews,
+    taste,
 )
 from cinelex.sources import feed as fd
 from cinelex.sources import files
@@ -485,31 +487,66 @@ def streaming_feed_ingest(spark: SparkSession, folder: str, state: str | None =
 
 # --- learning ----------------------------------------------------------------
 
-def review_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the sentiment model on training rows, store it with its held-out accuracy, label every review."""
-    reviews = _review_text(spark, folder)
-    out = new_folder(spark, "review_sentiment")
-    learning.fit_sentiment(reviews).write().save(f"{out}/model")
-    model = PipelineModel.load(f"{out}/model")
-    learning.holdout_accuracy(model, reviews).write.parquet(f"{out}/metrics")
-    metrics = spark.read.parquet(f"{out}/metrics").first()
-    log.info("sentiment model in %s: held-out accuracy %.4f on %d reviews",
-             out, metrics.accuracy or 0.0, metrics.n_test)
-    return learning.score_reviews(model, reviews)
-
-
-def _rating_model(spark: SparkSession, folder: str) -> learning.RatingModel:
+def _sentiment_model(spark: SparkSession, folder: str, state: str | None) -> PipelineModel:
+    """The model kept in ``state``; without one, it is learned from the labelled reviews and stored with its held-out accuracy."""
+    base = _kept(spark, "review_sentiment", state)
+    known = versioned.read_existing(spark, f"{base}/models", "folder string, accuracy double, n_test bigint")
+    kept = None if known is None else known.first()
+    if kept is None:
+        reviews = _review_text(spark, folder)
+        out = new_folder(spark, "model") if state is None else f"{base}/model-{uuid.uuid4().hex[:12]}"
+        learning.fit_sentiment(reviews).write().save(out)
+        accuracy = learning.holdout_accuracy(PipelineModel.load(out), reviews).select(F.lit(out).alias("folder"), "accuracy", "n_test")
+        accuracy.coalesce(1).write.mode("append").parquet(f"{base}/models")  # last, so that a model listed is whole
+        kept = spark.read.parquet(f"{base}/models").first()
+        log.info("sentiment model in %s: held-out accuracy %.4f on %d reviews", kept.folder, kept.accuracy or 0.0, kept.n_test)
+    return PipelineModel.load(kept.folder)
+
+
+def review_sentiment_classifier(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Label every review by the stored sentiment model, which is fitted to the training rows first if need be."""
+    return learning.score_reviews(_sentiment_model(spark, folder, state), _review_text(spark, folder))
+
+
+def score_landed_reviews(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Score newly landed reviews by the stored sentiment model, and say where it disagrees with their labels."""
+    landed = spread(ingest.ingest_review_lines(t.feed_lines(spark, folder)))
+    return learning.score_landed(_sentiment_model(spark, folder, state), landed)
+
+
+def _rating_model(spark: SparkSession, folder: str, state: str | None) -> learning.RatingModel:
+    """The model kept in ``state``; without one, it is fitted, and stored there if ``state`` is given."""
+    kept = state and learning.load_model(spark, f"{state.rstrip('/')}/rating_model")
+    if kept:
+        return kept
     model = learning.fit_ratings(t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder))
     for row in model.metrics.collect():
         log.info("rating model: error %s on %d held-out ratings, %s by the mean alone", row.rmse, row.n_test, row.mean_rmse)
+    if state:
+        learning.save_model(model, f"{state.rstrip('/')}/rating_model")
     return model
 
 
-def rating_matrix_factorization(spark: SparkSession, folder: str) -> DataFrame:
+def rating_matrix_factorization(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The offset and factors of every rater and title, learned from the ratings."""
-    return learning.factor_table(_rating_model(spark, folder))
+    return learning.factor_table(_rating_model(spark, folder, state))
 
 
-def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def movie_recommendations(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Each rater's ten best-predicted titles they have never rated."""
-    return learning.recommend_titles(_rating_model(spark, folder))
+    return learning.recommend_titles(_rating_model(spark, folder, state))
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Would the title each rater came to last have been offered? The shares of hits are stored beside the result."""
+    out = new_folder(spark, "recommendation_backtest")
+    learning.recommendation_backtest(t.ratings(spark, folder), t.movies(spark, folder)).write.parquet(f"{out}/raters")
+    found = spark.read.parquet(f"{out}/raters")
+    shares = found.agg(F.count("*").alias("n"), *[F.avg(F.col(c).cast("double")).alias(c) for c in ("popular_hit", "model_hit")])
+    shares.write.parquet(f"{out}/shares")
+    log.info("of %s raters, popularity and the model offered the next title to %s and %s", *spark.read.parquet(f"{out}/shares").first())
+    return found
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return taste.similar_movies(t.ratings(spark, folder), t.movies(spark, folder))

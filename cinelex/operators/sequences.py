@@ -52,3 +52,26 @@ def prior_max(
         .withColumn(out, F.greatest(F.max(value).over(within), F.col("_carry")))
         .drop(blk, "_carry")
     )
+
+
+def prior_totals(df: DataFrame, key: str, order: str, value: str, block_size: int = 1 << 16) -> DataFrame:
+    """``key, order, n, total``: the number and sum of the key's values with a smaller ``order``.
+
+    One row for each pair that occurs. ``order`` must be an integral column. Equal
+    pairs are summed first and a key's history is cut into blocks of ``order``, so a
+    window holds ``block_size`` rows at most, however many rows a key has.
+    """
+    each = df.groupBy(key, order).agg(F.count(value).alias("_n"), F.sum(value).alias("_total"))
+    each = each.withColumn("_block", F.floor(F.col(order) / F.lit(block_size)).cast("long"))
+    blocks = each.groupBy(key, "_block").agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total"))
+
+    def before(column: str, *partition: str, by: str):
+        earlier = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+    carried = blocks.select(key, "_block", before("_n", key, by="_block").alias("_n0"), before("_total", key, by="_block").alias("_total0"))
+    return each.join(carried, [key, "_block"]).select(
+        key, order,
+        (F.col("_n0") + before("_n", key, "_block", by=order)).alias("n"),
+        (F.col("_total0") + before("_total", key, "_block", by=order)).alias("total"),
+    )
