@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from cinelex.operators.relational import spread
 from cinelex.plans import (
     approximate,
+    cube,
+    history,
     ingest,
     learning,
     lookups,
@@ -34,6 +37,8 @@ from cinelex.plans import (
     ratings,
     reports,
     reviews,
+    search,
+    spelling,
     taste,
 )
 from cinelex.sources import feed as fd
@@ -51,6 +56,23 @@ def _kept(spark: SparkSession, name: str, state: str | None) -> str:
     return f"{state.rstrip('/')}/{name}" if state else new_folder(spark, name)
 
 
+def _made_once(spark: SparkSession, name: str, state: str | None, make: Callable[[str], None]) -> str:
+    """The folder that ``make`` filled in this or an earlier run with the same ``state``.
+
+    Each attempt gets a folder of its own. Only a finished one is listed, so a run
+    that was stopped leaves nothing that a later one would take for whole.
+    """
+    listing = f"{_kept(spark, name, state)}/finished"
+    known = versioned.read_existing(spark, listing, "folder string")
+    first = None if known is None else known.first()
+    if first:
+        return first.folder
+    made = f"{_kept(spark, name, state)}/{uuid.uuid4().hex[:12]}"
+    make(made)
+    spark.createDataFrame([(made,)], "folder string").coalesce(1).write.mode("append").parquet(listing)
+    return made
+
+
 # --- ratings ---------------------------------------------------------------
 
 def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,6 +230,23 @@ def age_group_rating_report(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, "age_group_rating_report", report, ["title"])
 
 
+def rating_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rating_history_features(t.ratings(spark, folder), t.movies(spark, folder))
+
+
+def rating_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rating_bursts(t.ratings(spark, folder), t.movies(spark, folder))
+
+
+def rating_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return cube.rating_cube(t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder))
+
+
+def misspelt_titles(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Pairs of titles of the movie table, landed movies included, that are probably one film spelt in two ways."""
+    return spelling.misspelt_titles(_merged_movies(spark, folder, state))
+
+
 # --- reviews ---------------------------------------------------------------
 
 def _review_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,6 +366,14 @@ def review_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.review_phrases(_review_text(spark, folder))
 
 
+def review_search(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The ten reviews that match each short landed review best, from a stored word index of all reviews."""
+    stopwords = t.stopwords(spark, folder)
+    index = _made_once(spark, "review_index", state, lambda out: search.build_index(_review_text(spark, folder), stopwords, out))
+    landed = ingest.ingest_review_lines(t.feed_lines(spark, folder))
+    return search.search(spark, index, search.search_words(landed, stopwords))
+
+
 # --- landing and table maintenance -----------------------------------------
 
 def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,19 +535,16 @@ def streaming_feed_ingest(spark: SparkSession, folder: str, state: str | None =
 # --- learning ----------------------------------------------------------------
 
 def _sentiment_model(spark: SparkSession, folder: str, state: str | None) -> PipelineModel:
-    """The model kept in ``state``; without one, it is learned from the labelled reviews and stored with its held-out accuracy."""
-    base = _kept(spark, "review_sentiment", state)
-    known = versioned.read_existing(spark, f"{base}/models", "folder string, accuracy double, n_test bigint")
-    kept = None if known is None else known.first()
-    if kept is None:
+    """The stored model, learned from the labelled reviews first if need be; its held-out accuracy lies beside it."""
+
+    def fit(out: str) -> None:
         reviews = _review_text(spark, folder)
-        out = new_folder(spark, "model") if state is None else f"{base}/model-{uuid.uuid4().hex[:12]}"
-        learning.fit_sentiment(reviews).write().save(out)
-        accuracy = learning.holdout_accuracy(PipelineModel.load(out), reviews).select(F.lit(out).alias("folder"), "accuracy", "n_test")
-        accuracy.coalesce(1).write.mode("append").parquet(f"{base}/models")  # last, so that a model listed is whole
-        kept = spark.read.parquet(f"{base}/models").first()
-        log.info("sentiment model in %s: held-out accuracy %.4f on %d reviews", kept.folder, kept.accuracy or 0.0, kept.n_test)
-    return PipelineModel.load(kept.folder)
+        learning.fit_sentiment(reviews).write().save(f"{out}/model")
+        learning.holdout_accuracy(PipelineModel.load(f"{out}/model"), reviews).write.parquet(f"{out}/metrics")
+        metrics = spark.read.parquet(f"{out}/metrics").first()
+        log.info("sentiment model in %s: held-out accuracy %.4f on %d reviews", out, metrics.accuracy or 0.0, metrics.n_test)
+
+    return PipelineModel.load(f"{_made_once(spark, 'review_sentiment', state, fit)}/model")
 
 
 def review_sentiment_classifier(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -515,16 +559,17 @@ def score_landed_reviews(spark: SparkSession, folder: str, state: str | None = N
 
 
 def _rating_model(spark: SparkSession, folder: str, state: str | None) -> learning.RatingModel:
-    """The model kept in ``state``; without one, it is fitted, and stored there if ``state`` is given."""
-    kept = state and learning.load_model(spark, f"{state.rstrip('/')}/rating_model")
-    if kept:
-        return kept
-    model = learning.fit_ratings(t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder))
-    for row in model.metrics.collect():
-        log.info("rating model: error %s on %d held-out ratings, %s by the mean alone", row.rmse, row.n_test, row.mean_rmse)
-    if state:
-        learning.save_model(model, f"{state.rstrip('/')}/rating_model")
-    return model
+    """The model stored in ``state``; without one, it is fitted, and stored there if ``state`` is given."""
+
+    def fit() -> learning.RatingModel:
+        model = learning.fit_ratings(t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder))
+        for row in model.metrics.collect():
+            log.info("rating model: error %s on %d held-out ratings, %s by the mean alone", row.rmse, row.n_test, row.mean_rmse)
+        return model
+
+    if not state:
+        return fit()
+    return learning.load_model(spark, _made_once(spark, "rating_model", state, lambda out: learning.save_model(fit(), out)))
 
 
 def rating_matrix_factorization(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
