@@ -10,57 +10,103 @@ so cut alike wherever they start, and no passage is long enough to escape a cut.
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from cinelex.llm.common import join_counted, map_batches, stored
+from cinelex.llm.common import SPACES, join_counted, map_batches, stored
 
 #: A sentence ends at a line's end, or after . ! or ? (and closing marks) before white space.
 ENDS = re.compile(rb"[.!?][\"')\]]*(?=[ \t\x0b\x0c\r])|\n")
-WORD = re.compile(rb"[^ \t\n\x0b\x0c\r]+")
+SPACE = re.compile(rb"[ \t\n\x0b\x0c\r]")
 #: Sentences of more than LONG words are cut at least once in any WINDOW words. With
 #: these figures every repeated passage of over 50 words holds a run that is cut alike.
 LONG, WINDOW = 16, 9
+#: Odd multipliers of the hashes: of characters in words, and of words in runs (twice).
+OF_WORDS, OF_RUNS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+#: Bytes of text whose words are hashed at once, and rows that are handed on at once.
+AT_ONCE = 1 << 20
 
 
-def sentences(text: bytes) -> Iterator[tuple[int, int]]:
-    """Start and end of every sentence or part; together they cover the whole text, white space included."""
-    start = 0
-    for end in [*(found.end() for found in ENDS.finditer(text)), len(text)]:
-        if end - start > 2 * LONG and len(text[start:end].split()) > LONG:
-            words = [(zlib.crc32(word[0].lower()), word.end()) for word in WORD.finditer(text, start, end)]
-            hashes = np.array([value for value, _ in words])
-            least = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW).argmin(1)
-            for i in np.unique(least + np.arange(len(least))).tolist():
-                if i < len(words) - 1:
-                    yield start, words[i][1]
-                    start = words[i][1]
-        if start < end or not text:
-            yield start, end
-        start = end
-
-
-def runs(text: bytes, length: int, min_words: int) -> tuple[list[int], list[bytes]]:
-    """For every run: its first and last sentence in one number, and the hash of its lower-cased words.
-
-    A run has ``length`` sentences with words, or more where these hold fewer
-    than ``min_words`` words.
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread every bit of unsigned 64-bit values over all bits."""
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(32)
+
+
+class Passages:
+    """Cuts texts into parts and hashes runs of parts, all words of a text at once.
+
+    The hash of a stretch is the sum of its values times rising powers of an odd
+    number, from which its place is divided out again; so each value is multiplied
+    once, however many stretches it is in. Powers are kept from text to text.
     """
-    filled = [(i, words) for i, (a, b) in enumerate(sentences(text)) if (words := text[a:b].lower().split())]
-    sizes = np.cumsum([0, *[len(words) for _, words in filled]])
-    places, keys = [], []
-    ends = np.maximum(np.searchsorted(sizes, sizes[:-1] + min_words), np.arange(len(filled)) + length)
-    for i, end in enumerate(ends.tolist()):
-        if end > len(filled):
-            break
-        keys.append(xxhash.xxh3_128_digest(b" ".join(w for _, words in filled[i:end] for w in words))[:12])
-        places.append(filled[i][0] << 32 | filled[end - 1][0])
-    return places, keys
+
+    def __init__(self):
+        self.kept: dict[int, np.ndarray] = {}
+        self.is_space = np.isin(np.arange(256), list(SPACES.encode()))
+
+    def _powers(self, base: int, count: int) -> np.ndarray:
+        if len(self.kept.get(base, ())) < count:
+            steps = np.full(max(2 * count, 1 << 12), base, np.uint64)
+            steps[0] = 1
+            self.kept[base] = np.cumprod(steps)
+        return self.kept[base]
+
+    def _stretches(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+        count = len(values) + 1
+        sums = np.zeros(count, np.uint64)
+        np.cumsum(values * self._powers(base, count)[: count - 1], out=sums[1:])
+        return mixed((sums[ends] - sums[starts]) * self._powers(pow(base, -1, 1 << 64), count)[starts])
+
+    def words(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and hash of every word, whatever the case of A-Z."""
+        found, at = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)], 0
+        while at < len(text):
+            cut = SPACE.search(text, at + AT_ONCE)
+            end = cut.end() if cut else len(text)
+            codes = np.frombuffer(text[at:end].lower(), np.uint8)
+            edges = np.flatnonzero(np.diff(self.is_space[codes], prepend=True, append=True))
+            starts, ends = edges[::2], edges[1::2]
+            found.append((starts + at, ends + at, self._stretches(codes + np.uint64(1), starts, ends, OF_WORDS)))
+            at = end
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def parts(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the sentences or parts end, which cover the whole text; and part and hash of every word."""
+        starts, ends, hashes = self.words(text)
+        cuts = np.array([found.end() for found in ENDS.finditer(text)], np.int64)
+        sentence = np.searchsorted(cuts, starts, "right")
+        if len(starts) > LONG:
+            # the word with the smallest hash in each window, the first of equal ones
+            width, least = 1, hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+            while 2 * width <= WINDOW:
+                width, least = 2 * width, np.minimum(least[:-width], least[width:])
+            least = np.minimum(least[: len(least) - WINDOW + width], least[WINDOW - width :])
+            inside = sentence[: len(least)] == sentence[WINDOW - 1 :]
+            words = np.unique(least[inside & (np.bincount(sentence)[sentence[: len(least)]] > LONG)].astype(np.uint32)).astype(np.int64)
+            cuts = np.union1d(cuts, ends[words[np.append(sentence, -1)[words + 1] == sentence[words]]])
+        if not len(cuts) or cuts[-1] < len(text):
+            cuts = np.append(cuts, len(text))
+        return cuts, np.searchsorted(cuts, starts, "right"), hashes
+
+    def runs(self, text: bytes, length: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """For every run: its first and last part in one number, and two hashes of its words; and the number of parts.
+
+        A run has ``length`` parts with words, or more where these hold fewer than
+        ``min_words`` words.
+        """
+        cuts, part, hashes = self.parts(text)
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        filled, sizes = part[first], np.append(first, len(part))
+        ends = np.maximum(np.searchsorted(sizes, first + min_words), np.arange(len(first)) + length)
+        ends = ends[ends <= len(first)]
+        places = filled[: len(ends)] << 32 | filled[ends - 1]
+        keys = [self._stretches(hashes, first[: len(ends)], sizes[ends], base).view(np.int64) for base in OF_RUNS]
+        return places, *keys, len(cuts)
 
 
 def drop_repeated_passages(documents: DataFrame, run_sentences: int = 2, min_words: int = 16) -> DataFrame:
@@ -77,53 +123,57 @@ def drop_repeated_passages(documents: DataFrame, run_sentences: int = 2, min_wor
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def found(batches):
+        passages = Passages()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            out, held = [], 0
+            for at, text in enumerate(batch["text"]):
                 raw = (text.as_py() or "").encode()
-                places, keys = runs(raw, run_sentences, min_words)
-                halves = np.frombuffer(b"".join(keys), [("key", "<i8"), ("check", "<i4")])
-                first = set()
-                row = xxhash.xxh64_intdigest(raw, 42)
-                yield {
-                    "doc_id": pa.array([doc_id.as_py()] * len(keys), doc_id.type),
-                    "_text": pa.array(np.full(len(keys), row, np.uint64).view(np.int64)),
-                    "_place": pa.array(places, pa.int64()),
-                    "_key": pa.array(halves["key"].copy()), "_check": pa.array(halves["check"].copy()),
-                    "_again": pa.array([k in first or bool(first.add(k)) for k in keys], pa.bool_()),
-                }
+                places, keys, checks, parts = passages.runs(raw, run_sentences, min_words)
+                again = np.ones(len(keys), bool)
+                again[np.unique(keys, return_index=True)[1]] = False
+                row = np.full(len(keys) + 1, xxhash.xxh64_intdigest(raw, 42), np.uint64).view(np.int64)
+                # the last row tells the number of parts, as a negative place
+                out.append((np.full(len(row), at), row, np.append(places, -parts), np.append(keys, 0), np.append(checks >> 32, 0), np.append(again, False)))
+                held += len(row)
+                if held > AT_ONCE or at == len(batch) - 1:
+                    which, *columns = map(np.concatenate, zip(*out))
+                    yield dict(zip(("_text", "_place", "_key", "_check", "_again"), map(pa.array, columns))) | {"doc_id": batch["doc_id"].take(pa.array(which))}
+                    out, held = [], 0
 
     spans = stored(
         map_batches(documents.select("doc_id", "text"), found, f"doc_id {kind}, _text bigint, _place bigint, _key bigint, _check int, _again boolean"),
         "sentence-runs",
     )
-    repeated = stored(
-        spans.where("not _again").groupBy("_key", "_check").agg(F.min("doc_id").alias("_keeper"), F.count("*").alias("_n")).where("_n > 1"),
-        "repeated-runs",
-    )
-    elsewhere = join_counted(spans.where("not _again").drop("_again"), repeated, ["_key", "_check"], "_n", "_text").where("_keeper != doc_id or doc_id is null and _keeper is not null")
+    firsts = spans.where("not _again and _place >= 0").drop("_again")
+    repeated = stored(firsts.groupBy("_key", "_check").agg(F.min("doc_id").alias("_keeper"), F.count("*").alias("_n")).where("_n > 1"), "repeated-runs")
+    elsewhere = join_counted(firsts, repeated, ["_key", "_check"], "_n", "_text").where("_keeper != doc_id or doc_id is null and _keeper is not null")
     covered = (
-        elsewhere.select("doc_id", "_text", "_place").union(spans.where("_again").select("doc_id", "_text", "_place"))
+        elsewhere.select("doc_id", "_text", "_place").union(spans.where("_again or _place < 0").select("doc_id", "_text", "_place"))
         .groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_of"))
-        .agg(F.collect_set("_place").alias("_spans"))
+        .agg(F.collect_set(F.when(F.col("_place") >= 0, F.col("_place"))).alias("_spans"), (-F.min("_place")).alias("_parts"))
     )
     joined = documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_hash")).join(
         covered, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_of")), "left"
     )
 
     def rest(batches):
+        passages = Passages()
         for batch in batches:
-            out = {k: [] for k in ("text", "n_sentences", "n_removed")}
+            texts, removed = [], []
             for text, spans in zip(batch["text"], batch["_spans"]):
-                raw = (text.as_py() or "").encode()
-                parts = list(sentences(raw))
-                gone = np.zeros(len(parts) + 1, np.int64)
-                for span in spans.as_py() or ():
-                    gone[span >> 32] += 1
-                    gone[(span & 0xFFFFFFFF) + 1] -= 1
-                keep = np.cumsum(gone)[:-1] == 0
-                out["text"].append(b"".join(raw[a:b] for (a, b), k in zip(parts, keep) if k).decode())
-                out["n_sentences"].append(len(parts))
-                out["n_removed"].append(int((~keep).sum()))
-            yield out | {"doc_id": batch["doc_id"]}
-
-    return map_batches(joined.select("doc_id", "text", "_spans"), rest, f"doc_id {kind}, text string, n_sentences bigint, n_removed bigint")
+                text = text.as_py() or ""
+                gone = 0
+                if spans.is_valid and len(spans):  # only these texts are cut again
+                    raw = text.encode()
+                    ends = passages.parts(raw)[0]
+                    places, change = spans.values.to_numpy(), np.zeros(len(ends) + 1, np.int64)
+                    np.add.at(change, places >> 32, 1)
+                    np.add.at(change, (places & 0xFFFFFFFF) + 1, -1)
+                    lost = np.cumsum(change)[:-1] > 0
+                    gone = int(lost.sum())
+                    text = b"".join(raw[a:b] for a, b, out in zip([0, *ends.tolist()], ends.tolist(), lost.tolist()) if not out).decode()
+                texts.append(text)
+                removed.append(gone)
+            yield {"doc_id": batch["doc_id"], "text": texts, "n_sentences": batch["_parts"], "n_removed": removed}
+
+    return map_batches(joined.select("doc_id", "text", "_spans", "_parts"), rest, f"doc_id {kind}, text string, n_sentences bigint, n_removed bigint")

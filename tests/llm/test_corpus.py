@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
+import time
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cinelex.llm import (
@@ -152,13 +156,51 @@ def test_repeated_passages(spark):
 
 
 def test_any_passage_of_51_words_shares_a_run():
-    draw = random.Random(11)
+    draw, cutter = random.Random(11), span_dedup.Passages()
     invent = lambda n, ends: " ".join(f"w{draw.randrange(5000)}" + "." * (draw.random() < ends) for _ in range(n))
     for i in range(3000):
         ends = (0, 0.03, 0.1)[i % 3]
         passage = invent(51, ends)
         first, second = (f"{invent(30, ends)} {passage} {invent(30, ends)}".encode() for _ in range(2))
-        assert set(span_dedup.runs(first, 2, 16)[1]) & set(span_dedup.runs(second, 2, 16)[1]), passage
+        assert set(cutter.runs(first, 2, 16)[1]) & set(cutter.runs(second, 2, 16)[1]), passage
+
+
+def removed_parts(rows, run_parts, min_words):
+    """Which parts of each text a repeated run covers, by comparing the words of all runs."""
+    cutter, places, gone = span_dedup.Passages(), defaultdict(list), {}
+    for doc_id, text in sorted(rows):
+        ends = cutter.parts(text.encode())[0].tolist()
+        words = [text.encode()[a:b].lower().split() for a, b in zip([0, *ends], ends)]
+        filled = [i for i, each in enumerate(words) if each]
+        gone[doc_id] = [False] * len(words)
+        for i in range(len(filled)):
+            for j in range(i + run_parts, len(filled) + 1):
+                run = [word for at in filled[i:j] for word in words[at]]
+                if len(run) >= min_words:
+                    places[tuple(run)].append((doc_id, filled[i], filled[j - 1]))
+                    break
+    for first, *others in places.values():
+        for doc_id, start, end in others:
+            gone[doc_id][start : end + 1] = [True] * (end + 1 - start)
+    return gone
+
+
+def test_removed_passages_equal_brute_force(spark):
+    shared = [made_up_text(300 + i, 40) for i in range(4)]
+    draw = random.Random(12)
+    rows = [(i, " ".join(draw.choice([*shared, made_up_text(400 + i * 9 + j, 25), "Short one. ", "\n\n"]) for j in range(6))) for i in range(40)]
+    expected = removed_parts(rows, 2, 16)
+    found = span_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: (r.n_sentences, r.n_removed) for r in found} == {i: (len(gone), sum(gone)) for i, gone in expected.items()}
+    assert sum(map(sum, expected.values())) > 100
+
+
+def test_licence_notices_in_long_texts_take_linear_time():
+    padded = b" " + b"mit license gnu lesser general public license " * 25_000
+    began = time.process_time()
+    assert len(license_scan.notices(padded, license_scan.rules())) >= 25_000
+    assert sum(1 for _ in license_scan.phrase_places(padded)) == 50_000
+    assert time.process_time() - began < 15  # counted from the start for each place, it took minutes
 
 
 def test_licence_notices(spark):
@@ -321,3 +363,20 @@ def test_nearest_vectors_match_brute_force(spark, tmp_path, monkeypatch):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     apart = np.round(1 - unit @ unit.T, 9)
     assert got == {q: sorted((i for i in range(300) if i != q), key=lambda i: (apart[q, i], i))[:10] for q in range(0, 300, 50)}
+
+
+def test_packed_ids_are_the_tokenizer_s_own(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["<|endoftext|>", "a<|endoftext|> b <|endoftext|>", " \t\n  two  spaces\r\n", "\x85\xa0\u3000x", "it's 12 o'clock", "漢字🙂é", "", "w" * 300, made_up_text(77)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.doc_tokens, r.ids_crc32) for r in packing.pack(rows, 2048).collect()}
+    ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for text in texts]
+    assert found == {i: (len(each), zlib.crc32(each.tobytes())) for i, each in enumerate(ids)}
+
+
+@pytest.mark.parametrize("words", [4, 19])
+def test_short_documents_leave_little_room(spark, words):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit(" a"), words).alias("text"))
+    pieces = packing.pack(rows, 2048).collect()
+    assert {r.length for r in pieces} == {words + 1}
+    assert 3000 * (words + 1) >= 0.95 * 2048 * (max(r.sequence_id for r in pieces))
