@@ -23,14 +23,16 @@ from cinelex.llm.running_totals import running_totals, shuffled_position
 #: How the vocabulary's own tokenizer cuts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 1
-#: Lengths are counted in units of this many tokens, rounded up.
-UNIT = 16
+#: The one special token of the vocabulary: a text that holds it gets the id after all ranks.
+SPECIAL = "<|endoftext|>"
+#: Lengths are counted in units of a power of two, rounded up, such that the longest piece has at most this many.
+SIZES = 128
 
 
 def load_encoder(ranks: bytes):
     """The byte-level BPE encoder for the lines of a vocabulary: base64 tokens and ranks."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
 
 
 def token_pieces(documents: DataFrame, capacity: int, ranks: str) -> DataFrame:
@@ -44,7 +46,7 @@ def token_pieces(documents: DataFrame, capacity: int, ranks: str) -> DataFrame:
         for batch in batches:
             out = {k: [] for k in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")}
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4"), np.uint32(END))
+                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4"), np.uint32(END))
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     for k, v in zip(out, (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids))):
@@ -56,24 +58,20 @@ def token_pieces(documents: DataFrame, capacity: int, ranks: str) -> DataFrame:
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The knapsack: how often to take each size so that the total price is highest."""
-    value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        fits = np.flatnonzero(sizes <= room)
-        if len(fits):
-            worth = value[room - sizes[fits]] + prices[fits]
-            best = int(np.argmax(worth))
-            if worth[best] > value[room - 1] + 1e-12:
-                value[room], last[room] = worth[best], fits[best]
-                continue
-        value[room] = value[room - 1]
+    values = [np.zeros(capacity + 1)]  # by room, when only the sizes so far may be taken
+    for size, price in zip(sizes.tolist(), prices.tolist()):
+        rows = capacity // size + 1
+        ahead = np.zeros(rows * size)
+        ahead[: min(capacity + 1, rows * size)] = values[-1][: rows * size]
+        ahead[capacity + 1 :] = -np.inf
+        rise = max(price, 0) * np.arange(rows)[:, None]
+        values.append((np.maximum.accumulate(ahead.reshape(rows, size) - rise, 0) + rise).ravel()[: capacity + 1])
     taken, room = np.zeros(len(sizes), np.int64), capacity
-    while room > 0:
-        if last[room] < 0:
-            room -= 1
-        else:
-            taken[last[room]] += 1
-            room -= sizes[last[room]]
-    return value[capacity], taken
+    for i in range(len(sizes) - 1, -1, -1):
+        while values[i + 1][room] > values[i][room] + 1e-12:
+            taken[i] += 1
+            room -= sizes[i]
+    return values[-1][capacity], taken
 
 
 def cutting_stock(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -112,7 +110,7 @@ def cutting_stock(demand: dict[int, int], capacity: int) -> list[tuple[dict[int,
 
 
 def pack(documents: DataFrame, capacity: int = 2048, ranks: str | None = None) -> DataFrame:
-    """Where each piece of each document goes: its columns of :func:`token_pieces`, sequence_id and offset.
+    """Where each piece of each document goes: doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset.
 
     A document's tokens are its text's ids (null text: none) and an end mark.
     Documents over ``capacity`` are cut into full sequences and a rest; others
@@ -123,11 +121,13 @@ def pack(documents: DataFrame, capacity: int = 2048, ranks: str | None = None) -
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = stored(
         token_pieces(documents, capacity, ranks)
-        .withColumn("size", F.ceil(F.col("length") / UNIT).cast("int"))
         .withColumn("position", shuffled_position("doc_id", "start", "ids_crc32")).withColumn("_one", F.lit(1)),
         "pieces",
     )
-    plan = cutting_stock(dict(pieces.groupBy("size").count().collect()), capacity // UNIT)
+    longest = pieces.agg(F.max("length")).first()[0] or 1
+    unit = 1 << ((longest - 1) // SIZES).bit_length()
+    pieces = pieces.withColumn("size", F.ceil(F.col("length") / unit).cast("int"))
+    plan = cutting_stock(dict(pieces.groupBy("size").count().collect()), capacity // unit)
     ranges, first, given = [], 0, Counter()
     for pattern, times in plan:
         for size, each in pattern.items():
