@@ -7,9 +7,11 @@ one is suppressed, so "GNU Lesser General Public License" is not also the GPL.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -46,23 +48,29 @@ def notices(padded: bytes, signatures) -> list[Notice]:
             present[rule.keyword] = rule.keyword in padded
         if present[rule.keyword]:
             found += [(rule.priority, m.start(), -m.end(), rule) for m in rule.pattern.finditer(padded)]
-    accepted: list[tuple[int, int]] = []
-    kept = []
+    if not found:
+        return []
+    spaces = np.flatnonzero(np.frombuffer(padded, np.uint8) == 32)
+    starts, ends, kept = [], [], []  # of accepted detections that lie in no other: both lists ascend
     # by priority, then the longer first; Python's sort keeps the rules' own order among equals
     for priority, start, end, rule in sorted(found, key=lambda f: (f[0], f[1] + f[2])):
-        if not any(a <= start and -end <= b for a, b in accepted):
-            accepted.append((start, -end))
-            first = padded.count(b" ", 0, start) - 1
-            kept.append(Notice(first, first + padded.count(b" ", start, -end) + 1, rule.label, priority, rule.sure))
+        before = bisect_right(starts, start)
+        if not before or ends[before - 1] < -end:
+            inside = slice(bisect_left(starts, start), bisect_right(ends, -end))
+            starts[inside], ends[inside] = [start], [-end]
+            first, last = np.searchsorted(spaces, [start, -end]).tolist()
+            kept.append(Notice(first - 1, last, rule.label, priority, rule.sure))
     return sorted(kept)
 
 
 def phrase_places(padded: bytes) -> Iterator[tuple[int, str]]:
     """The word positions where one of the plain phrases starts, with its label."""
     for phrase, label in PHRASES.items():
+        word, last = 0, 0
         at = padded.find(b" " + phrase + b" ")
         while at >= 0:
-            yield padded.count(b" ", 0, at), label
+            word, last = word + padded.count(b" ", last, at), at
+            yield word, label
             at = padded.find(b" " + phrase + b" ", at + 1)
 
 
