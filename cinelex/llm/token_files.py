@@ -12,6 +12,7 @@ found without reading the rest. The layout:
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import unicodedata
@@ -51,6 +52,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; idle threads would take others' time
         self.tokenizer = Tokenizer.from_str(tokenizer)
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
