@@ -47,6 +47,7 @@ from cinelex.sources import tables as t
 from cinelex.sources import versioned
 from cinelex.sources.text import write_tsv
 from cinelex.streaming import jobs as streams
+from cinelex.streaming import sittings
 from cinelex.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -532,6 +533,14 @@ def streaming_feed_ingest(spark: SparkSession, folder: str, state: str | None =
     return streams.read_ingested(spark, f"{base}/ratings_shard3")
 
 
+def streaming_rater_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Each rater's ratings grouped into sittings, which late lines may lengthen or join."""
+    base = _kept(spark, "streaming_rater_sessions", state)
+    changes = sittings.sitting_changes(_stream(spark, folder, "ratings"))
+    streams.start(changes, f"{base}/checkpoint", f"{base}/table").awaitTermination()
+    return sittings.current_sittings(spark, f"{base}/table")
+
+
 # --- learning ----------------------------------------------------------------
 
 def _sentiment_model(spark: SparkSession, folder: str, state: str | None) -> PipelineModel:

@@ -10,6 +10,7 @@ from cinelex.operators.relational import lookup_join
 from cinelex.plans import ingest, maintenance, ratings, reviews
 from cinelex.sources import tables as t
 from cinelex.streaming import jobs as streams
+from cinelex.streaming import sittings
 from cinelex.workspace import new_folder
 from conftest import assert_same_rows
 
@@ -22,6 +23,7 @@ JOBS = {
     "streaming_movie_rating_summary": ratings.MOVIE_RATING_SUMMARY_SQL,
     "streaming_hourly_rating_counts": streams.HOURLY_RATING_COUNTS_SQL,
     "streaming_review_word_counts": reviews.WORD_FREQUENCIES_SQL,
+    "streaming_rater_sessions": sittings.RATER_SESSIONS_SQL,
     "streaming_feed_ingest": ingest.INGEST_RATING_LINES_SQL,
 }
 
