@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from cinelex.operators.relational import spread
 from cinelex.plans import (
     approximate,
+    communities,
     cube,
     history,
     ingest,
@@ -604,3 +605,8 @@ def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     return taste.similar_movies(t.ratings(spark, folder), t.movies(spark, folder))
+
+
+def title_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The titles sorted into groups that the same raters like."""
+    return communities.title_communities(similar_movies(spark, folder))

@@ -5,18 +5,14 @@ aggregates. Both are mergeable, so a fact table can be reduced to one sketch per
 fine key (a movie id), joined to a lookup, and merged per coarse key (a title
 or genre) without touching the rows again.
 
-Frequent items use the Misra-Gries summary (Misra and Gries, 1982; merged as in
-Agarwal et al., "Mergeable Summaries", PODS 2012). Each task keeps at most
-``capacity`` counters, so memory is bounded whatever the number of distinct
-items; every estimate is below the true count by at most N / (capacity + 1).
+Frequent items use Spark's ``approx_top_k``. It tracks a set number of items in each
+task, so memory is bounded whatever the number of distinct items.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,36 +54,12 @@ def sketch_count(sketch: Column | str) -> Column:
     return F.kll_sketch_get_n_double(sketch)
 
 
-def misra_gries_capacity(error_fraction: float) -> int:
-    """Counters needed so that every estimate is within ``error_fraction * N`` of the truth."""
-    return math.ceil(1.0 / error_fraction)
+def frequent_items(df: DataFrame, col: str, error_fraction: float) -> DataFrame:
+    """``item, count``: estimated counts of the most frequent non-null values of ``col``.
 
-
-def _summarize(col: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].value_counts()
-            counters = counters.add(counts, fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
-
-    return run
-
-
-def frequent_items(df: DataFrame, col: str, capacity: int) -> DataFrame:
-    """``item, count`` lower-bound estimates of item frequencies, from per-task summaries.
-
-    Each task folds its Arrow batches into a Misra-Gries summary of at most
-    ``capacity`` counters; the summaries are then added up per item. An
-    item's estimate is at most N / (capacity + 1) below its true count, and an
-    item whose count exceeds that bound is always present.
+    Each estimate is within ``error_fraction * N`` of the true count, and every item
+    that makes up more than ``error_fraction`` of all N is present.
     """
-    item_type = df.schema[col].dataType.simpleString()
-    partial = df.select(col).where(F.col(col).isNotNull()).mapInPandas(
-        _summarize(col, capacity), schema=f"item {item_type}, count long"
-    )
-    return partial.groupBy("item").agg(F.sum("count").alias("count"))
+    tracked, k = math.ceil(4 / error_fraction), math.ceil(2 / error_fraction)
+    found = df.where(F.col(col).isNotNull()).select(F.expr(f"approx_top_k(`{col}`, {k}, {tracked})").alias("found"))
+    return found.select(F.inline("found"))

@@ -80,12 +80,11 @@ def approx_frequent_words(tokens: DataFrame, above: int = FREQUENT_ABOVE,
                           error_fraction: float = FREQUENT_ERROR) -> DataFrame:
     """Words whose estimated count exceeds ``above``, with the estimate.
 
-    Estimates are at most ``error_fraction * N`` below the truth (N tokens):
-    every word with more than ``above + error_fraction * N`` tokens is
-    reported and none with at most ``above`` is.
+    Estimates are within ``error_fraction * N`` of the truth (N tokens): every word
+    with more than ``above + error_fraction * N`` tokens is reported and none
+    with at most ``above - error_fraction * N`` is.
     """
-    capacity = sk.misra_gries_capacity(error_fraction)
-    counts = sk.frequent_items(tokens, "word", capacity)
+    counts = sk.frequent_items(tokens, "word", error_fraction)
     return counts.where(F.col("count") > above).select(
         F.col("item").alias("word"), F.col("count").cast("double").alias("count")
     )

@@ -97,15 +97,14 @@ def test_frequent_words_within_bounds(spark, request, scale):
         assert abs(est - exact[word]) <= slack, word
 
 
-def test_frequent_items_with_tiny_capacity_keep_their_bound(spark):
-    """Many more distinct items than counters: estimates stay within N / (capacity + 1)."""
+def test_frequent_items_keep_their_bound_with_few_items_tracked(spark):
+    """Many more distinct items than are tracked."""
     from cinelex.operators.sketches import frequent_items
 
-    words = [f"w{i % 300}" for i in range(6000)] + ["hot"] * 3000
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
-    got = {r.item: r["count"] for r in frequent_items(df, "word", 20).collect()}
-    n = len(words)
-    assert got["hot"] <= 3000
-    assert got["hot"] >= 3000 - n / 21
+    words = [f"w{i % 3000}" for i in range(60_000)] + ["hot"] * 30_000 + ["warm"] * 6_000
+    df = spark.createDataFrame([(w,) for w in [*words, None]], "word string").repartition(4)
+    got = {r.item: r["count"] for r in frequent_items(df, "word", 0.05).collect()}
+    assert {"hot", "warm"} <= set(got)
     for w, c in got.items():
-        assert c <= words.count(w)
+        assert abs(c - words.count(w)) <= 0.05 * len(words)
+    assert frequent_items(df.limit(0), "word", 0.05).isEmpty()

@@ -50,10 +50,10 @@ def test_parquet_scans_read_only_needed_columns(spark, medium):
     assert "ReadSchema: struct<id:bigint,category:string>" in plan
 
 
-def test_frequent_items_are_the_only_python_step(spark, medium):
+def test_frequent_words_need_no_python_step(spark, medium):
     plan = _plan(jobs.approx_frequent_words(spark, medium))
-    assert "MapInPandas" in plan
-    assert "BatchEvalPython" not in plan
+    assert "approx_top_k" in plan
+    assert "MapInPandas" not in plan and "Python" not in plan
 
 
 def test_running_maximum_window_is_partitioned_by_block(spark, medium):
