@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +14,8 @@ from cinelex.llm.common import join_counted, map_batches, stored
 from cinelex.llm.components import components
 from cinelex.llm.hamming_index import linked_groups
 
-BLOCKS = 8
+#: Fingerprints that an index should hold, and how many it may hold.
+INDEX_CODES, MOST_CODES = 1 << 12, 1 << 16
 SHINGLES_AT_ONCE = 65536
 
 
@@ -47,6 +49,18 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), rows, f"doc_id {kind}, fingerprint bigint")
 
 
+def _bits(step: int, width: int, blocks: Iterable[int]) -> int:
+    """A signed 64-bit mask of the first ``width`` bits of the given blocks, which start every ``step`` bits."""
+    mask = sum(((1 << width) - 1) << (step * i) for i in blocks)
+    return mask - 2**64 if mask >> 63 else mask
+
+
+def _dealt(codes: DataFrame, masks: list[int]) -> DataFrame:
+    """Each fingerprint once for each mask, with the bits that the mask leaves: fingerprint, _mask, _shared."""
+    copies = codes.select("fingerprint", F.posexplode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("_mask", "_bits"))
+    return copies.select("fingerprint", "_mask", F.col("fingerprint").bitwiseAND(F.col("_bits")).alias("_shared"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row.
 
@@ -56,25 +70,29 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     part but never name a component, unless no linked row has an id (then null).
 
     Copies fall together first, as one fingerprint. Fingerprints are then dealt
-    into groups that agree in all but ``max_bits`` of 8 blocks, once for each
-    choice of blocks: any two within the distance meet in a group. With 2 bits,
-    a group differs in 16 bits only, so it holds at most 65,536 fingerprints.
+    into groups that agree in one of ``max_bits + 1`` blocks of bits, so any two within
+    the distance meet in a group. Blocks are as wide as it takes for a group to hold some
+    thousand fingerprints. Where many are alike and a group grows too large, its members
+    are dealt again into groups that agree in all but ``max_bits`` of 8 blocks: with 2
+    bits, these differ in 16 bits only, so they hold at most 65,536.
     Each group's index finds its links, and the groups' links are joined up.
     """
     found = stored(fingerprints(documents, shingle_words), "fingerprints")
     distinct = stored(
         found.groupBy("fingerprint").agg(F.count("*").alias("_n"), F.min("doc_id").alias("_first")), "distinct-fingerprints"
     )
-    width = 64 // BLOCKS
-    masks = []
-    for free in combinations(range(BLOCKS), max_bits):
-        mask = ~sum(((1 << width) - 1) << (width * i) for i in free) & (2**64 - 1)
-        masks.append(mask - 2**64 if mask >> 63 else mask)
+    wide = min(64 // (max_bits + 1), max(distinct.count() // INDEX_CODES, 1).bit_length())
+    dealt = stored(_dealt(distinct, [_bits(64 // (max_bits + 1), wide, [i]) for i in range(max_bits + 1)]), "dealt-fingerprints")
+    sizes = stored(dealt.groupBy("_mask", "_shared").agg(F.count("*").alias("_size")), "group-sizes")
+    sized = stored(join_counted(dealt, sizes, ["_mask", "_shared"], "_size", "fingerprint"), "sized-fingerprints")
+    crowded = sized.where(F.col("_size") > MOST_CODES).select("fingerprint").distinct()
+    again = _dealt(crowded, [_bits(8, 8, kept) for kept in combinations(range(8), 8 - max_bits)])
+    every = sized.where(F.col("_size") <= MOST_CODES).drop("_size").union(again.withColumn("_mask", -1 - F.col("_mask")))
+    # Few bytes make much work here, so the number of tasks is set: by size, adaptive execution would choose one.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = (
-        distinct.select("fingerprint", F.posexplode(F.array(*[F.lit(m) for m in masks])).alias("_mask", "_bits"))
-        .groupBy("_mask", F.col("fingerprint").bitwiseAND(F.col("_bits")).alias("_shared"))
-        .agg(F.collect_list("fingerprint").alias("_codes"))
-        .where(F.size("_codes") > 1)
+        every.repartition(tasks, "_mask", "_shared").groupBy("_mask", "_shared")
+        .agg(F.collect_list("fingerprint").alias("_codes")).where(F.size("_codes") > 1)
     )
 
     def links(batches):

@@ -5,12 +5,15 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
+import string
 import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -126,13 +129,24 @@ def test_gray_index_finds_all_links():
     assert {frozenset(p) for p in found} == want and len(found) == len(want)
 
 
+def test_fingerprints_are_majorities_of_shingle_hashes():
+    for text in (None, " \n", "One", "one TWO", made_up_text(3), "a b c d " * 40, "É b\u00a0c d\x0be f"):
+        words = [w.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)) for w in re.findall("[^\x20\x09-\x0D]+", text or "")]
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        assert simhash.fingerprint(text) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(500, i) for i in range(501, 560)] + [(7, 7)]
     roots = {r.node: r.root for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert roots == {i: 100 for i in range(101, 141)} | {i: 500 for i in range(501, 560)}
 
 
-def test_near_duplicates(documents):
+@pytest.mark.parametrize("sizes", [(1 << 12, 1 << 16), (4, 1 << 16), (4, 3)])  # one group, many, and crowded ones dealt again
+def test_near_duplicates(documents, monkeypatch, sizes):
+    monkeypatch.setattr(simhash, "INDEX_CODES", sizes[0])
+    monkeypatch.setattr(simhash, "MOST_CODES", sizes[1])
     rows = [(r.doc_id, simhash.fingerprint(r.text)) for r in documents.collect()]
     reach = {i: {i} for i in range(len(rows))}
     for i, j in itertools.combinations(range(len(rows)), 2):
