@@ -378,11 +378,18 @@ def review_search(spark: SparkSession, folder: str, state: str | None = None) ->
 
 # --- landing and table maintenance -----------------------------------------
 
+def _parsed_once(spark: SparkSession, parsed: DataFrame, name: str) -> DataFrame:
+    """Parsed lines, written in one pass and read again: good ones under ``kind=accepted``, others under ``kind=quarantine``."""
+    out = new_folder(spark, name)
+    rows = parsed.withColumn("kind", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine"))
+    rows.write.partitionBy("kind").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parse landed rating lines; malformed ratings go to a quarantine table."""
-    parsed = ingest.rating_lines(t.feed_lines(spark, folder))
-    fd.quarantined(parsed).write.parquet(new_folder(spark, "rating_line_quarantine"))
-    return fd.accepted(parsed, fd.RATING_COLUMNS)
+    parsed = _parsed_once(spark, ingest.rating_lines(t.feed_lines(spark, folder)), "rating_lines")
+    return fd.accepted(parsed.where("kind = 'accepted'"), fd.RATING_COLUMNS)
 
 
 def ingest_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,14 +398,13 @@ def ingest_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_user_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parse landed user lines; malformed ages go to a quarantine table."""
-    parsed = ingest.user_lines(t.feed_lines(spark, folder))
-    fd.quarantined(parsed).write.parquet(new_folder(spark, "user_line_quarantine"))
-    return fd.accepted(parsed, fd.USER_COLUMNS)
+    parsed = _parsed_once(spark, ingest.user_lines(t.feed_lines(spark, folder)), "user_lines")
+    return fd.accepted(parsed.where("kind = 'accepted'"), fd.USER_COLUMNS)
 
 
 def ingest_review_lines(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Parse landed review lines and append each to a review table once."""
-    rows = ingest.ingest_review_lines(t.feed_lines(spark, folder))
+    rows = learning.stored(ingest.ingest_review_lines(t.feed_lines(spark, folder)), "review_lines")
     versioned.append_new(spark, rows, _kept(spark, "hotel_reviews_appended", state), "line_id")
     return rows
 
@@ -437,7 +443,7 @@ def append_rating_batch(spark: SparkSession, folder: str, state: str | None = No
     the same way.
     """
     shard = _kept(spark, "ratings_shard3", state)
-    parsed = ingest.rating_lines(t.feed_lines(spark, folder))
+    parsed = _parsed_once(spark, ingest.rating_lines(t.feed_lines(spark, folder)), "rating_lines")
     versioned.append_new(spark, fd.accepted(parsed, fd.RATING_COLUMNS), shard, "line_id")
     versioned.append_new(spark, fd.quarantined(parsed), f"{shard}_quarantine", "line_id")
     appended = ingest.as_rating_shard(versioned.read_appended(spark, shard, APPENDED_SCHEMA))
