@@ -22,6 +22,7 @@ from cinelex.llm import (
     code_search, components, context_mixing, hamming_index, language_id, license_scan, line_dedup, mixing, packing,
     quality, queries, running_totals, scoring, simhash, span_dedup,
 )
+from cinelex.llm.common import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines int, copies string"
 LONG_LINE = "the same long line, word for word"
@@ -394,3 +395,13 @@ def test_short_documents_leave_little_room(spark, words):
     pieces = packing.pack(rows, 2048).collect()
     assert {r.length for r in pieces} == {words + 1}
     assert 3000 * (words + 1) >= 0.95 * 2048 * (max(r.sequence_id for r in pieces))
+
+
+def test_mixing_weights_are_learned_from_every_word(spark):
+    n = 300_000
+    words = spark.range(n).select(F.hex("id").cast("binary").alias("word"), F.lit(1).cast("long").alias("total"))
+    words = words.withColumn("topics", F.array(F.struct(F.lit(3).alias("topic"), F.col("total").alias("n"))))
+    mixer = scoring.train(stored(words, "many-words"))
+    lengths = mixer.code[1]
+    bits = sum(int(lengths[list(b"%X " % i)].sum()) for i in range(n))
+    assert mixer.seen.sum() - 100 * len(mixer.seen) == pytest.approx(bits)
