@@ -405,3 +405,11 @@ def test_mixing_weights_are_learned_from_every_word(spark):
     lengths = mixer.code[1]
     bits = sum(int(lengths[list(b"%X " % i)].sum()) for i in range(n))
     assert mixer.seen.sum() - 100 * len(mixer.seen) == pytest.approx(bits)
+
+
+def test_the_least_language_score_counts_every_row(spark, monkeypatch):
+    scores = [i / 1000 for i in range(1, 1001)]
+    rows = spark.createDataFrame([(i, "text", "en", score) for i, score in enumerate(scores)], "doc_id long, text string, lang string, score double")
+    rated = lambda docs, network: docs.join(rows.select("doc_id", "score"), "doc_id").select("doc_id", F.lit("en").alias("lang_pred"), "score")
+    monkeypatch.setattr(language_id, "predict", rated)
+    assert language_id.least_score(rows.drop("score"), None) == pytest.approx(0.0055, abs=1e-4)
