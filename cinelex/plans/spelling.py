@@ -32,7 +32,9 @@ def misspelt_titles(titles: DataFrame) -> DataFrame:
     Letter case does not count. The smaller title comes first.
     """
     lower = F.lower("title")
-    named = titles.select("title").where("title is not null").distinct().select(
+    # A title makes hundreds of forms, so the number of tasks is set here: by the size of the titles it would be one.
+    tasks = int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = titles.select("title").where("title is not null").repartition(tasks, "title").distinct().select(
         "title", F.regexp_replace(lower, "[^0-9]", "").alias("digits"), F.regexp_replace(lower, r"[0-9 ()]", "").alias("form")
     )
     one = F.when(F.char_length("form") > 0, F.array_distinct(_without_one(F.col("form")))).otherwise(F.array().cast("array<string>"))
@@ -40,7 +42,9 @@ def misspelt_titles(titles: DataFrame) -> DataFrame:
     two = F.flatten(F.transform(F.filter("once", lambda form: form != ""), _without_one))
     keys = F.array_distinct(F.transform(F.concat(F.array("form"), F.col("once"), two), lambda form: F.xxhash64("digits", form)))
     listed = stored(once.select("title", F.explode(keys).alias("key")), "title_forms")
-    pairs = listed.alias("a").join(listed.alias("b"), "key").where("a.title < b.title").select("a.title", F.col("b.title").alias("other_title")).distinct()
+    met = listed.alias("a").join(listed.alias("b"), "key").where("a.title < b.title").select("a.title", F.col("b.title").alias("other_title")).distinct()
+    # Stored, as the join would otherwise work out the distance of each title to itself under all its forms.
+    pairs = stored(met, "title_pairs")
     digits = lambda name: F.regexp_replace(F.lower(name), "[^0-9]", "")
     edits = F.levenshtein(F.lower("title"), F.lower("other_title"), MOST_EDITS)
     return pairs.where(digits("title") == digits("other_title")).withColumn("edits", edits).where(F.col("edits") >= 0)

@@ -50,3 +50,8 @@ def test_misspelt_titles_of_all_kinds(spark):
     titles |= {"".join(draw.choices("aAbé 1(-", k=draw.randint(1, 6))) for _ in range(150)}
     found = spelling.misspelt_titles(spark.createDataFrame([(title,) for title in [*titles, None, "a"]], "title string")).collect()
     assert len(found) == len(set(found)) and {tuple(row) for row in found} == pairs(titles)
+
+
+def test_title_distances_are_not_worked_out_in_the_join(spark):
+    found = spelling.misspelt_titles(spark.createDataFrame([("Amelie",), ("Amélie",)], "title string"))
+    assert found.count() == 1 and "Join" not in found._jdf.queryExecution().executedPlan().toString()
