@@ -22,6 +22,13 @@ def test_a_stored_index_is_not_built_again(spark, small, monkeypatch):
     assert first and sorted(jobs.review_search(spark, small, state).collect()) == first
 
 
+def test_search_in_small_blocks(spark, small, monkeypatch):
+    whole = sorted(jobs.review_search(spark, small).collect())
+    monkeypatch.setattr(search, "DOCUMENTS_AT_ONCE", 50)
+    monkeypatch.setattr(search.search, "__defaults__", (10, 3))
+    assert whole and sorted(jobs.review_search(spark, small).collect()) == whole
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
