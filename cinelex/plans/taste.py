@@ -2,9 +2,11 @@
 
 Two titles are alike as far as their admirers are the same people. The overlap of
 every pair of titles is counted exactly: each rater adds one to every pair of titles
-they like. A rater who likes very many titles has them dealt into blocks, and every
-pair of blocks is joined under a key of its own, so that no task meets all of the
-rater's pairs. Pairs are counted before they are shuffled.
+they like. Pairs that too few raters like don't count, so a pair that does is also liked by
+someone besides the few busiest raters. These would make the most pairs by far, but
+are only looked up for the pairs that others make. Of the others, a rater who likes very many
+titles has them dealt into blocks, and every pair of blocks is joined under a key of its
+own, so that no task meets all of the rater's pairs. Pairs are counted before they are shuffled.
 """
 
 from __future__ import annotations
@@ -12,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelex.operators.relational import lookup_join, top_k_per_group
+from cinelex.operators.relational import LOOKUP_BROADCAST_ROWS, bounded_broadcast, lookup_join, top_k_per_group
 from cinelex.plans.learning import dense_ids, stored
 from cinelex.plans.lookups import CURRENT_MOVIES_SQL, movie_titles
 
 LIKED = (4, 5)  # ratings from the first to the second say that the rater likes the title
 MIN_BOTH = 5
 BLOCK = 256  # titles of one rater that meet under one key
+BUSY_BLOCKS = 16  # a rater with more blocks than this is looked up, if among the few busiest
 
 
 def likes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -37,6 +40,13 @@ def liked_together(liked: DataFrame, min_both: int = MIN_BOTH, block: int = BLOC
     # A title with fewer admirers can't be in any pair.
     sizes = liked.groupBy("title").agg(F.count("*").alias("n")).where(F.col("n") >= min_both)
     known = lookup_join(liked, sizes.select("title"), "title")
+    per_rater = known.where("user_id is not null").groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") > BUSY_BLOCKS * block)
+    busiest = [row.user_id for row in per_rater.orderBy(F.desc("n"), "user_id").limit(min(min_both - 1, 60)).collect()]
+    mark = F.lit(0).cast("long")
+    for place, rater in enumerate(busiest):
+        mark = F.when(F.col("user_id") == rater, F.lit(1 << place).cast("long")).otherwise(mark)
+    sizes = stored(known.groupBy("title").agg(F.count("*").alias("n"), F.sum(mark).alias("marks")), "title-admirers")
+    known = known.where(~F.coalesce(F.col("user_id").isin(busiest), F.lit(False))) if busiest else known
     busy = known.groupBy("user_id").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 1")
     dealt = lookup_join(known, busy, "user_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("block", F.pmod(F.hash("title"), "blocks"))
@@ -46,8 +56,11 @@ def liked_together(liked: DataFrame, min_both: int = MIN_BOTH, block: int = BLOC
     # Few rows make many pairs, so the number of tasks is set here: by size, adaptive execution would choose one.
     tasks, keys = int(liked.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["user_id", "first", "second"]
     pairs = one.repartition(tasks, *keys).join(other.repartition(tasks, *keys), keys).where("a < b")
-    counts = pairs.groupBy("a", "b").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_both)
-    return counts.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").select("a", "b", "n_a", "n_b", "n_both")
+    counts = pairs.groupBy("a", "b").agg(F.count("*").alias("others")).where(F.col("others") >= min_both - len(busiest))
+    for side in "ab":
+        counts = counts.join(bounded_broadcast(sizes.toDF(side, f"n_{side}", f"marks_{side}"), LOOKUP_BROADCAST_ROWS), side)
+    both = F.col("others") + F.bit_count(F.col("marks_a").bitwiseAND(F.col("marks_b")))
+    return counts.select("a", "b", "n_a", "n_b", both.alias("n_both")).where(F.col("n_both") >= min_both)
 
 
 def similar_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, min_both: int = MIN_BOTH, block: int = BLOCK) -> DataFrame:

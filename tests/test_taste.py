@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
 from cinelex.plans import taste
@@ -28,3 +29,12 @@ def test_raters_with_many_titles_are_split_without_losing_pairs(spark):
     for block in (1, 4, 100):
         found = [tuple(row) for row in taste.liked_together(liked, 3, block).collect()]
         assert len(found) == len(expected) and set(found) == expected
+
+
+def test_a_rater_who_likes_everything_makes_no_pairs_alone(spark):
+    n, start = 20_000, time.monotonic()
+    fans = spark.range(4 * n).selectExpr("concat('one ', id) user_id", f"id % {n} title")
+    every = spark.range(n).selectExpr("'all' user_id", "id title")
+    both = spark.range(4).crossJoin(spark.range(2)).toDF("user", "title").selectExpr("concat('two ', user) user_id", "title")
+    found = taste.liked_together(fans.union(every).union(both)).collect()
+    assert [tuple(row) for row in found] == [(0, 1, 9, 9, 5)] and time.monotonic() - start < 40
