@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cinelex.plans.lookups import CURRENT_MOVIES_SQL, counted_ratings, movie_tit
 DAY = 86_400
 BURST_DAYS = 30
 MIN_RATINGS = 5
+SPAN_COLUMNS = ["title", "first_day", "last_day", "n_ratings", "expected", "score", "avg_inside", "avg_outside"]
 
 
 def rating_history_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -56,30 +59,32 @@ def rating_bursts(ratings: DataFrame, movies: DataFrame, days: int = BURST_DAYS,
     )
     calendar = daily.groupBy("day").agg(F.sum("n").alias("all_n"))  # one row a day
     calendar = calendar.withColumn("all_to", F.sum("all_n").over(Window.orderBy("day"))).withColumn("everything", F.sum("all_n").over(Window.partitionBy()))
-    history = Window.partitionBy("title").orderBy("day")
-    whole = Window.partitionBy("title")
-    rows = lookup_join(daily, calendar, "day").select(
-        "title", "day", "n", "total", "all_n", "all_to", "everything",
-        F.sum("n").over(history).alias("n_to"), F.sum("total").over(history).alias("total_to"),
-        F.sum("n").over(whole).alias("of"), F.sum("total").over(whole).alias("of_total"),
-    ).where(F.col("of") >= min_ratings)
-    ends = F.collect_list(F.struct("day", "n_to", "total_to", "all_to")).over(history.rangeBetween(0, days - 1))
-    spans = rows.withColumn("ends", ends).withColumn("last", F.explode("ends")).select(
-        "title", F.col("day").alias("first"), F.col("last.day").alias("last"), "of", "of_total",
-        (F.col("last.n_to") - F.col("n_to") + F.col("n")).alias("n"),
-        (F.col("last.total_to") - F.col("total_to") + F.col("total")).alias("total"),
-        (F.col("of") * (F.col("last.all_to") - F.col("all_to") + F.col("all_n")) / F.col("everything")).alias("e"),
-    ).where("n > e")
-    n, e, of = F.col("n"), F.col("e"), F.col("of")
-    score = n * F.log(n / e) + F.when(n < of, (of - n) * F.log((of - n) / (of - e))).otherwise(0)
-    best = spans.withColumn("score", score).groupBy("title").agg(
-        F.max_by(F.struct("first", "last", "n", "e", "score", "total", "of", "of_total"), F.struct("score", -F.col("first"), -F.col("last"))).alias("s")
-    )
-    date = lambda day: F.date_add(F.lit("1970-01-01").cast("date"), day)
-    return best.select("title", "s.*").select(
-        "title", date("first").alias("first_day"), date("last").alias("last_day"), n.alias("n_ratings"), e.alias("expected"), "score",
-        (F.col("total") / n).alias("avg_inside"), F.when(n < of, (F.col("of_total") - F.col("total")) / (of - n)).alias("avg_outside"),
-    )
+    rows = lookup_join(daily, calendar, "day")
+
+    def best_span(title: pd.DataFrame) -> pd.DataFrame:
+        title = title.sort_values("day")
+        day, n, total, all_n, all_to = (title[c].to_numpy() for c in ("day", "n", "total", "all_n", "all_to"))
+        of, n_to, total_to = n.sum(), n.cumsum(), total.cumsum()
+        ends = np.searchsorted(day, day + days) - np.arange(len(day))
+        first = np.repeat(np.arange(len(day)), ends)
+        last = first + np.arange(len(first)) - np.repeat(ends.cumsum() - ends, ends)
+        inside = n_to[last] - n_to[first] + n[first]
+        expected = of * (all_to[last] - all_to[first] + all_n[first]) / title["everything"].iloc[0]
+        counts = np.flatnonzero(inside > expected) if of >= min_ratings else []
+        if not len(counts):
+            return pd.DataFrame(columns=SPAN_COLUMNS)
+        first, last, inside, expected = (values[counts] for values in (first, last, inside, expected))
+        score, some = inside * np.log(inside / expected), inside < of
+        score[some] += (of - inside[some]) * np.log((of - inside[some]) / (of - expected[some]))
+        i = score.argmax()  # the first of equal ones, in order of first and last day
+        rated = total_to[last[i]] - total_to[first[i]] + total[first[i]]
+        outside = (total_to[-1] - rated) / (of - inside[i]) if some[i] else None
+        return pd.DataFrame([(title["title"].iloc[0], day[first[i]], day[last[i]], inside[i], expected[i], score[i], rated / inside[i], outside)], columns=SPAN_COLUMNS)
+
+    # A title has one row a day at most; in Spark's own operators its spans would be sorted, many for each row.
+    kinds = ("string", "int", "int", "bigint", *["double"] * 4)
+    best = rows.groupBy("title").applyInPandas(best_span, ", ".join(map(" ".join, zip(SPAN_COLUMNS, kinds))))
+    return best.withColumns({c: F.date_add(F.lit("1970-01-01").cast("date"), F.col(c)) for c in ("first_day", "last_day")})
 
 
 RATING_BURSTS_SQL = f"""

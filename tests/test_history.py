@@ -50,3 +50,8 @@ def test_a_planted_burst_is_found(spark):
 def test_rating_cube(spark, small, odd):
     for folder in (small, odd):
         assert_same_rows(cube.rating_cube(t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder)), folder, cube.RATING_CUBE_SQL)
+
+
+def test_spans_of_days_are_not_sorted_as_rows(spark, small):
+    plan = history.rating_bursts(t.ratings(spark, small), t.movies(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "SortAggregate" not in plan
