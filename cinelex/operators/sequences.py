@@ -54,24 +54,28 @@ def prior_max(
     )
 
 
-def prior_totals(df: DataFrame, key: str, order: str, value: str, block_size: int = 1 << 16) -> DataFrame:
-    """``key, order, n, total``: the number and sum of the key's values with a smaller ``order``.
+def with_prior_totals(df: DataFrame, key: str, order: str, value: str, out: tuple[str, str],
+                      hot: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add to each row the number and the sum of the key's values with a smaller ``order``, named ``out``.
 
-    One row for each pair that occurs. ``order`` must be an integral column. Equal
-    pairs are summed first and a key's history is cut into blocks of ``order``, so a
-    window holds ``block_size`` rows at most, however many rows a key has.
+    ``order`` must be an integral column, and rows without a key are dropped. The
+    rows are shuffled once. Only the history of keys in ``hot`` (key, ``_hot``) is cut into
+    blocks of ``order``, so that none of them lies in a single task.
     """
-    each = df.groupBy(key, order).agg(F.count(value).alias("_n"), F.sum(value).alias("_total"))
-    each = each.withColumn("_block", F.floor(F.col(order) / F.lit(block_size)).cast("long"))
-    blocks = each.groupBy(key, "_block").agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total"))
+    n, total = out
+    block = F.when(F.col("_hot"), F.floor(F.col(order) / F.lit(block_size))).otherwise(0).cast("long")
+    keyed = df.where(F.col(key).isNotNull()).join(hot, key, "left").withColumn("_block", block)
+    sums = keyed.where("_hot").groupBy(key, "_block").agg(F.count(value).alias("_n"), F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(key, "_block", F.sum("_n").over(earlier).alias("_n"), F.sum("_total").over(earlier).alias("_total"))
+    within = Window.partitionBy(key, "_block").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    plus = lambda carry, here: F.coalesce(carry, F.lit(0)) + F.coalesce(here, F.lit(0))
+    return keyed.join(carried, [key, "_block"], "left").select(
+        *df.columns, plus(F.col("_n"), F.count(value).over(within)).alias(n), plus(F.col("_total"), F.sum(value).over(within)).alias(total)
+    )
 
-    def before(column: str, *partition: str, by: str):
-        earlier = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
-    carried = blocks.select(key, "_block", before("_n", key, by="_block").alias("_n0"), before("_total", key, by="_block").alias("_total0"))
-    return each.join(carried, [key, "_block"]).select(
-        key, order,
-        (F.col("_n0") + before("_n", key, "_block", by=order)).alias("n"),
-        (F.col("_total0") + before("_total", key, "_block", by=order)).alias("total"),
-    )
+def prior_totals(df: DataFrame, key: str, order: str, value: str, block_size: int = 1 << 16) -> DataFrame:
+    """``key, order, n, total``: the number and sum of the key's values with a smaller ``order``, once for each pair that occurs."""
+    every = df.select(key).distinct().withColumn("_hot", F.lit(True))
+    return with_prior_totals(df.select(key, order, value), key, order, value, ("n", "total"), every, block_size).select(key, order, "n", "total").distinct()

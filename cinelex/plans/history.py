@@ -7,8 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelex.operators.relational import lookup_join
-from cinelex.operators.sequences import prior_totals
+from cinelex.operators.relational import HOT_KEY_ROWS, hot_keys, lookup_join
+from cinelex.operators.sequences import with_prior_totals
 from cinelex.plans.learning import stored
 from cinelex.plans.lookups import CURRENT_MOVIES_SQL, counted_ratings, movie_titles
 
@@ -26,12 +26,12 @@ def rating_history_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     timed = counted_ratings(ratings).where(F.col("ts").isNotNull())
     titled = lookup_join(timed, movie_titles(movies), "movie_id", bound=movies, counted=ratings)
-    rated = stored(titled.select("shard", "line_no", "user_id", "title", "rating", "ts"), "timed_ratings")
-    found = rated
-    for key, name in (("title", "title"), ("user_id", "rater")):
-        mean = F.when(F.col("n") > 0, F.col("total") / F.col("n"))
-        found = found.join(prior_totals(rated, key, "ts", "rating").select(key, "ts", F.col("n").alias(f"{name}_n"), mean.alias(f"{name}_avg")), [key, "ts"])
-    return found.select("shard", "line_no", "user_id", "title", "rating", "title_n", "title_avg", "rater_n", "rater_avg")
+    found = titled.select("shard", "line_no", "user_id", "title", "rating", "ts")
+    hot = [hot_keys(rows, key, HOT_KEY_ROWS) for rows, key in ((found, "title"), (ratings, "user_id"))]
+    for key, name, often in (("title", "title", hot[0]), ("user_id", "rater", hot[1])):
+        found = with_prior_totals(found, key, "ts", "rating", (f"{name}_n", f"{name}_total"), often)
+    mean = lambda name: F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_total") / F.col(f"{name}_n")).alias(f"{name}_avg")
+    return found.select("shard", "line_no", "user_id", "title", "rating", "title_n", mean("title"), "rater_n", mean("rater"))
 
 
 RATING_HISTORY_FEATURES_SQL = f"""

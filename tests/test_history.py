@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cinelex.operators.sequences import prior_totals
+from cinelex.operators.sequences import prior_totals, with_prior_totals
 from cinelex.plans import cube, history
 from cinelex.sources import tables as t
 from conftest import assert_same_rows
@@ -52,6 +52,16 @@ def test_rating_cube(spark, small, odd):
         assert_same_rows(cube.rating_cube(t.ratings(spark, folder), t.movies(spark, folder), t.raters(spark, folder)), folder, cube.RATING_CUBE_SQL)
 
 
+def test_only_the_history_of_hot_keys_is_cut_into_blocks(spark):
+    draw = random.Random(4)
+    rows = [(draw.choice("aab"), draw.randint(-30, 30), draw.choice([None, 0.5, 2.0])) for _ in range(200)] + [(None, 1, 0.5)]
+    hot = spark.createDataFrame([("a", True)], "key string, _hot boolean")
+    found = with_prior_totals(spark.createDataFrame(rows, "key string, at int, value double"), "key", "at", "value", ("n", "total"), hot, 7).collect()
+    earlier = [[v for key, other, v in rows if key == k and other < at and v is not None] for k, at, _ in rows if k]
+    expected = [(k, at, value, len(v), float(sum(v))) for (k, at, value), v in zip(rows, earlier)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_spans_of_days_are_not_sorted_as_rows(spark, small):
     plan = history.rating_bursts(t.ratings(spark, small), t.movies(spark, small))._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan and "SortAggregate" not in plan
