@@ -378,11 +378,22 @@ def review_search(spark: SparkSession, folder: str, state: str | None = None) ->
 
 # --- landing and table maintenance -----------------------------------------
 
+def _write_by_kind(rows: DataFrame, out: str) -> None:
+    """Write ``rows`` with a folder for each of the two kinds; both files stay open, so that no task sorts its rows by kind."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, "2")
+    try:
+        rows.write.partitionBy("kind").parquet(out)
+    finally:
+        conf.set(setting, before)
+
+
 def _parsed_once(spark: SparkSession, parsed: DataFrame, name: str) -> DataFrame:
     """Parsed lines, written in one pass and read again: good ones under ``kind=accepted``, others under ``kind=quarantine``."""
     out = new_folder(spark, name)
     rows = parsed.withColumn("kind", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine"))
-    rows.write.partitionBy("kind").parquet(out)
+    _write_by_kind(rows, out)
     return spark.read.schema(rows.schema).parquet(out)
 
 
@@ -471,7 +482,7 @@ def quarantine_bad_ratings(spark: SparkSession, folder: str) -> DataFrame:
     )
     out = new_folder(spark, "rating_checks")
     split = maintenance.split_checked(checked)
-    split.write.partitionBy("kind").parquet(out)
+    _write_by_kind(split, out)
     # the schema is given, as a table without bad or without clean rows lacks that folder
     return spark.read.schema(split.schema).parquet(out).where("kind = 'quarantine'").select("shard", "line_no", "reason")
 

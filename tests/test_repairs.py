@@ -41,3 +41,11 @@ def test_accuracy_counts_each_repeated_review_once(spark):
     tested = learning.held_out(reviews).where(F.col("sentiment").isin("positive", "negative")).count()
     result = learning.holdout_accuracy(learning.fit_sentiment(reviews), reviews).first()
     assert (result.n_test, result.accuracy) == (tested, 1.0)
+
+
+def test_rows_are_written_by_kind_without_sorting_them(spark):
+    setting, out = "spark.sql.maxConcurrentOutputFileWriters", new_folder(spark, "kinds")
+    before, rows = spark.conf.get(setting), spark.range(100).selectExpr("id", "if(id % 3 = 0, 'quarantine', 'clean') kind")
+    jobs._write_by_kind(rows.coalesce(1), out)
+    kept = [row.id for row in spark.read.parquet(f"{out}/kind=clean").collect()]
+    assert len(kept) == 66 and spark.read.parquet(out).count() == 100 and spark.conf.get(setting) == before
