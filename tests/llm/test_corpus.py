@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -407,6 +408,36 @@ def test_mixing_weights_are_learned_from_every_word(spark):
     assert mixer.seen.sum() - 100 * len(mixer.seen) == pytest.approx(bits)
 
 
+def test_evidence_is_worked_out_once_for_all_words(monkeypatch):
+    words = [b"w%d" % i for i in range(20_000)]
+    code = context_mixing.byte_code(np.arange(256.0))
+    spelling, times = context_mixing.Spelling(words, np.zeros(len(words), np.int64), code), np.ones(len(words), np.int64)
+    owners = context_mixing.claim_slots([spelling])
+    counts = np.zeros((context_mixing.PREDICTORS, 1 << context_mixing.SLOT_BITS, 2), np.float32)
+    context_mixing.count_bits(spelling, times, owners, counts)
+    mixer = context_mixing.Mixer(counts, owners, code)
+    asked, evidence = [], context_mixing.evidence
+    monkeypatch.setattr(context_mixing, "evidence", lambda found: (asked.append(found.shape), evidence(found))[1])
+    assert len(spelling.bit) > 5 * context_mixing.BLOCK
+    assert mixer.learn(spelling, times).sum() == len(spelling.bit)
+    assert len(asked) == context_mixing.PREDICTORS
+    slot, bit = spelling.slots[0][7], spelling.bit[7]  # a word finds the others' counts, not its own
+    others = counts[0, slot] - np.eye(2, dtype=np.float32)[bit]
+    assert mixer.others[0][0][slot, bit] == pytest.approx(evidence(others)[0])
+
+
+def test_words_of_many_texts_are_counted_together():
+    texts = ["b A a\tB c", None, "", " \n", " x\x1c\x85 X\x0b\x0cx\xa0y ", "É é", "z z y y"]
+    found = scoring.count_words(pa.array(texts, pa.string()))
+    counts = [Counter() for _ in texts]
+    for text, word, n in zip(found.text, found.word, found.n):
+        counts[text][found.words[word]] += int(n)
+    plain = [(text or "").encode().lower().split() for text in texts]
+    assert counts == [Counter([*words, b""]) for words in plain]
+    most = [max(((n, word) for word, n in Counter(words).items()), default=None) for words in plain]
+    assert found.topics.tolist() == [xxhash.xxh32_intdigest(m[1]) % context_mixing.TOPICS if m else 0 for m in most]
+
+
 def test_the_least_language_score_counts_every_row(spark, monkeypatch):
     scores = [i / 1000 for i in range(1, 1001)]
     rows = spark.createDataFrame([(i, "text", "en", score) for i, score in enumerate(scores)], "doc_id long, text string, lang string, score double")
